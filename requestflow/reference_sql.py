@@ -1,0 +1,20 @@
+"""Plain-SQL statements of what several jobs compute, for cross-checking them on another engine.
+
+Each statement sits in a ``.sql`` file beside the module of the job it
+describes and reads the tables by name (service_requests, request_pages,
+ingest_audit, load_checkpoints). They are written for DuckDB.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).parent
+
+
+def statements() -> dict[str, str]:
+    """Job name -> SQL text, for every ``.sql`` file in the package."""
+    out = {}
+    for path in sorted(_ROOT.rglob("*.sql")):
+        out[path.stem] = path.read_text()
+    return out
