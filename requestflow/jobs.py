@@ -253,3 +253,168 @@ def closure_catchup(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     return incoming.late_arrivals(raw(spark, tables), page_records(spark, tables), stored_cursor(spark, tables))
+
+
+# ---- loads --------------------------------------------------------------------------------
+# The tables folder is read-only: loads run on a copy of the stored lake and of
+# the load state, made in a fresh folder under the shared checkpoint folder.
+# Against a live lake, call ``requestflow.plans.load.apply_pages`` on it directly.
+
+
+def _work_copy(spark: SparkSession, tables: str, job: str, *, with_lake: bool = True, with_state: bool = True):
+    from requestflow.plans.loadstate_store import LoadState
+    from requestflow.sources.lake import write_months
+    from requestflow.tables import new_work_dir
+
+    work = new_work_dir(spark, job)
+    lake = f"{work}/lake"
+    if with_lake:
+        write_months(raw(spark, tables), lake, replace_all=True)
+    state = LoadState(f"{work}/state")
+    if with_state:
+        state.seed(checkpoints(spark, tables), audit(spark, tables))
+    return work, lake, state
+
+
+def incremental_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Applies all landed pages to the stored lake; returns the whole lake after the merge."""
+    from requestflow.plans.load import apply_pages
+
+    _, lake, state = _work_copy(spark, tables, "incremental_load")
+    apply_pages(spark, lake, pages(spark, tables), state)
+    return read_raw_lake(spark, lake)
+
+
+def backfill_load(spark: SparkSession, tables: str) -> DataFrame:
+    """A new lake from landed pages alone, for requests created after the start date."""
+    from requestflow import functions as RF
+    from requestflow.plans.load import apply_pages
+
+    _, lake, state = _work_copy(spark, tables, "backfill_load", with_lake=False, with_state=False)
+    apply_pages(
+        spark, lake, pages(spark, tables), state, record_filter=RF.after_midnight_of("created_date", BACKFILL_SINCE)
+    )
+    return read_raw_lake(spark, lake)
+
+
+def partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes landed records into month folders (newest per month and key); rows per folder."""
+    from requestflow.plans.load import apply_pages
+    from requestflow.sources.lake import month_counts
+
+    _, lake, state = _work_copy(spark, tables, "partitioned_write", with_lake=False, with_state=False)
+    report = apply_pages(spark, lake, pages(spark, tables), state)
+    if not report.months:
+        return spark.createDataFrame([], "created_year string, created_month string, rows long")
+    return month_counts(read_raw_lake(spark, lake))
+
+
+def partition_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Merges landed records into the stored months they touch; returns only those months."""
+    from requestflow.plans.load import apply_pages
+    from requestflow.sources.lake import in_months
+
+    _, lake, state = _work_copy(spark, tables, "partition_upsert")
+    report = apply_pages(spark, lake, pages(spark, tables), state)
+    return read_raw_lake(spark, lake).where(in_months(report.months))
+
+
+def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """One audit row per landed window fetch, appended to a copy of the audit table; returns the new rows."""
+    _, _, state = _work_copy(spark, tables, "batch_audit", with_lake=False)
+    started = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=1)
+    state.append_audit(loadstate.batch_audit(pages(spark, tables)))
+    return state.read_audit(spark).where(F.col("run_at") >= F.lit(started)).orderBy("run_at", "batch_start")
+
+
+# ---- warehouse, exports, refresh ----------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, raw_df: DataFrame, job: str, *, enriched_as_table: bool = False):
+    from requestflow.plans.warehouse import build_warehouse, create_database
+    from requestflow.tables import new_work_dir
+
+    work = new_work_dir(spark, job)
+    database = "rf_" + work.rsplit("-", 1)[-1]
+    create_database(spark, database, f"{work}/warehouse")
+    result = build_warehouse(spark, raw_df, database, enriched_as_table=enriched_as_table, fail_on_error=False)
+    return work, database, result
+
+
+def warehouse_build(spark: SparkSession, tables: str) -> DataFrame:
+    """Builds layers, runs the ten checks and writes the marts unless one errs; returns the check rows."""
+    _, _, result = _warehouse(spark, raw(spark, tables), "warehouse_build")
+    return result.summary
+
+
+def mart_csv_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Builds the warehouse and exports every mart table to one CSV file each."""
+    from requestflow.plans.warehouse import export_tables
+
+    work, database, result = _warehouse(spark, raw(spark, tables), "mart_csv_export")
+    if not result.published:
+        return spark.createDataFrame([], "table_name string, rows long")
+    return export_tables(spark, database, f"{work}/export")
+
+
+def serving_extracts(spark: SparkSession, tables: str) -> DataFrame:
+    """Builds the warehouse and serves the five marts under their report names."""
+    from requestflow.plans.warehouse import publish_serving_views
+
+    _, database, result = _warehouse(spark, raw(spark, tables), "serving_extracts")
+    if not result.published:
+        return spark.createDataFrame([], "report_name string, table_name string, rows long")
+    return publish_serving_views(spark, database)
+
+
+def csv_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the borough by complaint type mart to one CSV file; returns its row count."""
+    from requestflow.sources.csvfiles import write_csv
+    from requestflow.tables import new_work_dir
+
+    work = new_work_dir(spark, "csv_export")
+    rows = write_csv(spark, borough_summary(spark, tables), f"{work}/export", "borough_summary")
+    return spark.createDataFrame([("borough_summary", rows)], "table_name string, rows long")
+
+
+def csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    """Exports the deduplicated raw requests to CSV and reads them back."""
+    from requestflow.schema import SOURCE_SCHEMA
+    from requestflow.sources.csvfiles import read_csv, write_csv
+    from requestflow.tables import new_work_dir
+
+    work = new_work_dir(spark, "csv_roundtrip")
+    write_csv(spark, latest_per_key(spark, tables), work, "latest_per_key")
+    return read_csv(spark, f"{work}/latest_per_key.csv", SOURCE_SCHEMA)
+
+
+def touched_month_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Loads the landed pages, then recomputes monthly volume for the touched months only."""
+    from requestflow.plans.load import apply_pages
+    from requestflow.plans.refresh import (
+        monthly_volume_for_months,
+        read_monthly_mart,
+        write_monthly_mart,
+    )
+
+    work, lake, state = _work_copy(spark, tables, "touched_month_refresh")
+    mart_path = f"{work}/mart_time_monthly_volume"
+    write_monthly_mart(monthly_volume(spark, tables), mart_path, only_present_months=False)
+    report = apply_pages(spark, lake, pages(spark, tables), state)
+    refreshed = monthly_volume_for_months(read_raw_lake(spark, lake), report.months)
+    write_monthly_mart(refreshed, mart_path, only_present_months=True)
+    periods = [F.lit(f"{y}-{m}-01").cast("date") for y, m in report.months]
+    return read_monthly_mart(spark, mart_path).where(F.col("period").isin(*periods))
+
+
+def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily job: load the landed pages, build and check the warehouse, export the marts."""
+    from requestflow.plans.load import apply_pages
+    from requestflow.plans.warehouse import export_tables
+
+    work, lake, state = _work_copy(spark, tables, "full_refresh")
+    apply_pages(spark, lake, pages(spark, tables), state)
+    _, database, result = _warehouse(spark, read_raw_lake(spark, lake), "full_refresh_build")
+    if not result.published:
+        return spark.createDataFrame([], "table_name string, rows long")
+    return export_tables(spark, database, f"{work}/export")
