@@ -261,7 +261,7 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
 # Against a live lake, call ``requestflow.plans.load.apply_pages`` on it directly.
 
 
-def _work_copy(spark: SparkSession, tables: str, job: str, *, with_lake: bool = True, with_state: bool = True):
+def work_copy(spark: SparkSession, tables: str, job: str, *, with_lake: bool = True, with_state: bool = True):
     from requestflow.plans.loadstate_store import LoadState
     from requestflow.sources.lake import write_months
     from requestflow.tables import new_work_dir
@@ -280,7 +280,7 @@ def incremental_load(spark: SparkSession, tables: str) -> DataFrame:
     """Applies all landed pages to the stored lake; returns the whole lake after the merge."""
     from requestflow.plans.load import apply_pages
 
-    _, lake, state = _work_copy(spark, tables, "incremental_load")
+    _, lake, state = work_copy(spark, tables, "incremental_load")
     apply_pages(spark, lake, pages(spark, tables), state)
     return read_raw_lake(spark, lake)
 
@@ -290,7 +290,7 @@ def backfill_load(spark: SparkSession, tables: str) -> DataFrame:
     from requestflow import functions as RF
     from requestflow.plans.load import apply_pages
 
-    _, lake, state = _work_copy(spark, tables, "backfill_load", with_lake=False, with_state=False)
+    _, lake, state = work_copy(spark, tables, "backfill_load", with_lake=False, with_state=False)
     apply_pages(
         spark, lake, pages(spark, tables), state, record_filter=RF.after_midnight_of("created_date", BACKFILL_SINCE)
     )
@@ -302,7 +302,7 @@ def partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
     from requestflow.plans.load import apply_pages
     from requestflow.sources.lake import month_counts
 
-    _, lake, state = _work_copy(spark, tables, "partitioned_write", with_lake=False, with_state=False)
+    _, lake, state = work_copy(spark, tables, "partitioned_write", with_lake=False, with_state=False)
     report = apply_pages(spark, lake, pages(spark, tables), state)
     if not report.months:
         return spark.createDataFrame([], "created_year string, created_month string, rows long")
@@ -314,14 +314,14 @@ def partition_upsert(spark: SparkSession, tables: str) -> DataFrame:
     from requestflow.plans.load import apply_pages
     from requestflow.sources.lake import in_months
 
-    _, lake, state = _work_copy(spark, tables, "partition_upsert")
+    _, lake, state = work_copy(spark, tables, "partition_upsert")
     report = apply_pages(spark, lake, pages(spark, tables), state)
     return read_raw_lake(spark, lake).where(in_months(report.months))
 
 
 def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
     """One audit row per landed window fetch, appended to a copy of the audit table; returns the new rows."""
-    _, _, state = _work_copy(spark, tables, "batch_audit", with_lake=False)
+    _, _, state = work_copy(spark, tables, "batch_audit", with_lake=False)
     started = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=1)
     state.append_audit(loadstate.batch_audit(pages(spark, tables)))
     return state.read_audit(spark).where(F.col("run_at") >= F.lit(started)).orderBy("run_at", "batch_start")
@@ -397,7 +397,7 @@ def touched_month_refresh(spark: SparkSession, tables: str) -> DataFrame:
         write_monthly_mart,
     )
 
-    work, lake, state = _work_copy(spark, tables, "touched_month_refresh")
+    work, lake, state = work_copy(spark, tables, "touched_month_refresh")
     mart_path = f"{work}/mart_time_monthly_volume"
     write_monthly_mart(monthly_volume(spark, tables), mart_path, only_present_months=False)
     report = apply_pages(spark, lake, pages(spark, tables), state)
@@ -412,9 +412,20 @@ def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     from requestflow.plans.load import apply_pages
     from requestflow.plans.warehouse import export_tables
 
-    work, lake, state = _work_copy(spark, tables, "full_refresh")
+    work, lake, state = work_copy(spark, tables, "full_refresh")
     apply_pages(spark, lake, pages(spark, tables), state)
     _, database, result = _warehouse(spark, read_raw_lake(spark, lake), "full_refresh_build")
     if not result.published:
         return spark.createDataFrame([], "table_name string, rows long")
     return export_tables(spark, database, f"{work}/export")
+
+
+def streaming_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the landed pages into a copy of the stored lake; returns the lake."""
+    from requestflow.streaming.pages_stream import stream_pages_into_lake
+
+    work, lake, state = work_copy(spark, tables, "streaming_load")
+    # A one-name glob: the file source reads folders or patterns, not single files.
+    landing = f"{tables.rstrip('/')}/request_pages.parque[t]"
+    stream_pages_into_lake(spark, landing, lake, state, f"{work}/stream_checkpoint", max_files_per_trigger=1)
+    return read_raw_lake(spark, lake)

@@ -15,8 +15,11 @@ from pathlib import Path
 _ROOT = Path(__file__).parent
 
 
-def _sources() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
+def _sources(extra_dirs: tuple[str, ...] = ()) -> dict[str, str]:
+    out = {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
+    for d in extra_dirs:
+        out.update({p.stem: p.read_text() for p in sorted(Path(d).rglob("*.sql"))})
+    return out
 
 
 def _uses(text: str) -> list[str]:
@@ -51,7 +54,10 @@ def expand(name: str, src: dict[str, str] | None = None) -> str:
     return f"WITH {ctes}\nSELECT * FROM (\n{_body(src[name])}\n)"
 
 
-def statements() -> dict[str, str]:
-    """Job name -> self-contained SQL text, for every ``.sql`` file in the package."""
-    src = _sources()
+def statements(extra_dirs: tuple[str, ...] = ()) -> dict[str, str]:
+    """Job name -> self-contained SQL text, for every ``.sql`` file in the package.
+
+    ``extra_dirs`` adds statements kept elsewhere; they may use the package's.
+    """
+    src = _sources(extra_dirs)
     return {name: expand(name, src) for name in src}

@@ -38,3 +38,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/requestflow-work/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in executor Python processes (once per session).
+
+    Needed only by code that runs Python on executors (the records-API data
+    source). Zips the package into the shared folder and adds it with
+    ``addPyFile``; clusters that already ship it with ``--py-files`` lose
+    nothing.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = Path(__file__).parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, str(Path(root.name) / path.relative_to(root)))
+    digest = uuid.uuid5(uuid.NAMESPACE_OID, buf.getvalue().hex()).hex[:12]
+    target = f"{shared_dir(spark)}/requestflow-work/pkg-{digest}/{root.name}.zip"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        out = fs.create(jpath, True)
+        try:
+            out.write(bytearray(buf.getvalue()))
+        finally:
+            out.close()
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
