@@ -25,7 +25,6 @@ from requestflow.sources.lake import write_months
 log = logging.getLogger(__name__)
 
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def legacy_files(spark: SparkSession, root: str) -> list[str]:
@@ -42,7 +41,7 @@ def _typed(c: str, dtype: T.DataType) -> Column:
     if c == "created_date":
         if isinstance(dtype, T.LongType):
             # Nanoseconds of wall-clock time since 1970, no zone.
-            return F.timestamp_add("MICROSECOND", F.floor(col / F.lit(1000)), _EPOCH).alias(c)
+            return F.timestamp_add("MICROSECOND", F.floor(col / F.lit(1000)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias(c)
         return col.cast("timestamp_ntz").alias(c)
     if isinstance(dtype, T.NullType):
         return F.lit(None).cast("string").alias(c)
