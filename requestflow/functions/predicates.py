@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from requestflow.functions.literals import ntz_lit
+
 from requestflow.schema import NON_RESIDENTIAL_DISTRICTS, UNSPECIFIED
 
 
@@ -19,7 +21,7 @@ def _midnight(value: dt.date | dt.datetime | str) -> Column:
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.datetime):
         value = value.date()
-    return F.lit(dt.datetime.combine(value, dt.time())).cast("timestamp_ntz")
+    return ntz_lit(dt.datetime.combine(value, dt.time()))
 
 
 def after_midnight_of(ts: Column | str, since) -> Column:

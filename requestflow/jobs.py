@@ -13,6 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from requestflow.functions.literals import empty_frame, instant_lit, local_rows, ntz_lit
 
 from requestflow.operators import approx, incoming, lakeprofile, layers, loadstate, marts, quality, reports
 from requestflow.operators import validation
@@ -204,7 +207,7 @@ def batch_fetch_rates(spark: SparkSession, tables: str) -> DataFrame:
 def month_windows(spark: SparkSession, tables: str) -> DataFrame:
     bounds = loadstate.current_cursor(checkpoints(spark, tables)).select(
         F.col("last_created_date").cast("timestamp_ntz").alias("s"),
-        F.lit(LOAD_UNTIL).cast("timestamp_ntz").alias("u"),
+        ntz_lit(LOAD_UNTIL).alias("u"),
     )
     return loadstate.month_windows_of(bounds)
 
@@ -305,7 +308,7 @@ def partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
     _, lake, state = work_copy(spark, tables, "partitioned_write", with_lake=False, with_state=False)
     report = apply_pages(spark, lake, pages(spark, tables), state)
     if not report.months:
-        return spark.createDataFrame([], "created_year string, created_month string, rows long")
+        return empty_frame(spark, "created_year string, created_month string, rows long")
     return month_counts(read_raw_lake(spark, lake))
 
 
@@ -324,7 +327,7 @@ def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
     _, _, state = work_copy(spark, tables, "batch_audit", with_lake=False)
     started = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=1)
     state.append_audit(loadstate.batch_audit(pages(spark, tables)))
-    return state.read_audit(spark).where(F.col("run_at") >= F.lit(started)).orderBy("run_at", "batch_start")
+    return state.read_audit(spark).where(F.col("run_at") >= instant_lit(started)).orderBy("run_at", "batch_start")
 
 
 # ---- warehouse, exports, refresh ----------------------------------------------------------
@@ -353,7 +356,7 @@ def mart_csv_export(spark: SparkSession, tables: str) -> DataFrame:
 
     work, database, result = _warehouse(spark, raw(spark, tables), "mart_csv_export")
     if not result.published:
-        return spark.createDataFrame([], "table_name string, rows long")
+        return empty_frame(spark, "table_name string, rows long")
     return export_tables(spark, database, f"{work}/export")
 
 
@@ -363,7 +366,7 @@ def serving_extracts(spark: SparkSession, tables: str) -> DataFrame:
 
     _, database, result = _warehouse(spark, raw(spark, tables), "serving_extracts")
     if not result.published:
-        return spark.createDataFrame([], "report_name string, table_name string, rows long")
+        return empty_frame(spark, "report_name string, table_name string, rows long")
     return publish_serving_views(spark, database)
 
 
@@ -374,7 +377,7 @@ def csv_export(spark: SparkSession, tables: str) -> DataFrame:
 
     work = new_work_dir(spark, "csv_export")
     rows = write_csv(spark, borough_summary(spark, tables), f"{work}/export", "borough_summary")
-    return spark.createDataFrame([("borough_summary", rows)], "table_name string, rows long")
+    return local_rows(spark, [("borough_summary", rows)], T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())]))
 
 
 def csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
@@ -416,7 +419,7 @@ def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     apply_pages(spark, lake, pages(spark, tables), state)
     _, database, result = _warehouse(spark, read_raw_lake(spark, lake), "full_refresh_build")
     if not result.published:
-        return spark.createDataFrame([], "table_name string, rows long")
+        return empty_frame(spark, "table_name string, rows long")
     return export_tables(spark, database, f"{work}/export")
 
 

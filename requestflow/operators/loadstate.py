@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestflow.functions.literals import instant_lit, ntz_lit
 from requestflow.operators.ordering import with_previous
 from requestflow.schema import ERROR_AFTER_HOURS, WARN_AFTER_HOURS
 from requestflow.sources.pages import page_record_counts, parse_pages, typed_created
@@ -98,8 +99,8 @@ def month_windows(spark: SparkSession, since, until) -> DataFrame:
     if isinstance(since, (dt.date, dt.datetime)) and not isinstance(since, dt.datetime):
         since = dt.datetime.combine(since, dt.time())
     src = spark.range(1).select(
-        F.lit(since).cast("date").cast("timestamp_ntz").alias("s"),
-        F.lit(until).cast("timestamp_ntz").alias("u"),
+        ntz_lit(since).cast("date").cast("timestamp_ntz").alias("s"),
+        ntz_lit(until).alias("u"),
     )
     return month_windows_of(src)
 
@@ -184,7 +185,7 @@ def source_freshness(audit: DataFrame, as_of: dt.datetime) -> DataFrame:
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     latest = audit.where(F.col("status") != "failed").agg(F.max("run_at").alias("latest"))
-    age = F.timestamp_diff("MICROSECOND", F.col("latest"), F.lit(as_of).cast("timestamp")) / F.lit(3.6e9)
+    age = F.timestamp_diff("MICROSECOND", F.col("latest"), instant_lit(as_of)) / F.lit(3.6e9)
     return latest.select("latest", age.cast("double").alias("age_hours")).withColumn(
         "status", _grade(F.col("age_hours"))
     )
@@ -194,7 +195,7 @@ def data_freshness(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """How old the newest stored request is against a wall-clock time, graded pass / warn / error."""
     latest = raw.agg(F.max("created_date").alias("latest"))
     age = F.timestamp_diff(
-        "MICROSECOND", F.col("latest"), F.lit(as_of).cast("timestamp_ntz")
+        "MICROSECOND", F.col("latest"), ntz_lit(as_of)
     ) / F.lit(3.6e9)
     return latest.select("latest", age.cast("double").alias("age_hours")).withColumn(
         "status", _grade(F.col("age_hours"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from requestflow.functions.literals import local_rows
 from requestflow.operators import layers, quality
 from requestflow.operators.marts import MART_BUILDERS
 from requestflow.schema import SERVING_NAMES
@@ -35,6 +36,13 @@ SUMMARY_SCHEMA = T.StructType(
     ]
 )
 MANIFEST_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
+SERVING_SCHEMA = T.StructType(
+    [
+        T.StructField("report_name", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
 
 
 @dataclass
@@ -73,7 +81,7 @@ def build_warehouse(
     narrow = layers.mart_input(enriched).checkpoint(eager=True)
 
     rows = quality.check_summary(raw, narrow).collect()
-    summary = spark.createDataFrame([tuple(r) for r in rows], SUMMARY_SCHEMA)
+    summary = local_rows(spark, [tuple(r) for r in rows], SUMMARY_SCHEMA)
     for r in rows:
         log.info("check %-30s %-8s %-5s failures=%d %s", r["check"], r["layer"], r["severity"], r["failures"], r["status"])
     try:
@@ -122,7 +130,7 @@ def export_tables(
         manifest.append((name, rows))
         log.info("exported %s: %d rows", name, rows)
     log.info("exported %d tables, %d rows in total", len(manifest), sum(r for _, r in manifest))
-    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+    return local_rows(spark, manifest, MANIFEST_SCHEMA)
 
 
 def publish_serving_views(spark: SparkSession, database: str) -> DataFrame:
@@ -135,4 +143,4 @@ def publish_serving_views(spark: SparkSession, database: str) -> DataFrame:
         df = spark.table(f"`{database}`.`{table}`")
         df.createOrReplaceTempView(report)
         out.append((report, table, df.count()))
-    return spark.createDataFrame(out, "report_name string, table_name string, rows long")
+    return local_rows(spark, out, SERVING_SCHEMA)

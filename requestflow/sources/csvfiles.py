@@ -71,7 +71,7 @@ def write_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> int
     staging = f"{folder}/_{name}.{uuid.uuid4().hex[:8]}.parts"
     obs = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
     lines = csv_lines(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    header = spark.createDataFrame([(header_line(df.columns),)], "value string")
+    header = spark.range(1).select(F.lit(header_line(df.columns)).alias("value"))
     target_path, fs = _fs(spark, target)
     if fs.exists(target_path):
         raise FileExistsError(f"{target} already exists")
