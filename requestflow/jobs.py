@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,26 +80,48 @@ def enriched_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # ---- marts and reports --------------------------------------------------------------------
+# Marts, reports and build checks all read the same narrow projection of the
+# enriched layer. It is persisted once per session and tables folder, so the
+# dedup shuffle runs once however many of these jobs a session runs. A tables
+# folder is treated as a read-only snapshot; ``release_layers`` drops the copies.
+
+_MART_INPUTS: dict[tuple[str, str], DataFrame] = {}
+
+
+def mart_input(spark: SparkSession, tables: str) -> DataFrame:
+    key = (spark.sparkContext.applicationId, tables.rstrip("/"))
+    df = _MART_INPUTS.get(key)
+    if df is None:
+        df = layers.mart_input(enriched_requests(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
+        _MART_INPUTS[key] = df
+    return df
+
+
+def release_layers() -> None:
+    """Unpersists every projection kept by ``mart_input``."""
+    for df in _MART_INPUTS.values():
+        df.unpersist()
+    _MART_INPUTS.clear()
 
 
 def borough_overall(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.borough_overall(enriched_requests(spark, tables))
+    return marts.borough_overall(mart_input(spark, tables))
 
 
 def borough_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.borough_summary(enriched_requests(spark, tables))
+    return marts.borough_summary(mart_input(spark, tables))
 
 
 def community_board_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.community_board_summary(enriched_requests(spark, tables))
+    return marts.community_board_summary(mart_input(spark, tables))
 
 
 def monthly_volume(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.monthly_volume(enriched_requests(spark, tables))
+    return marts.monthly_volume(mart_input(spark, tables))
 
 
 def weekday_daypart(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.weekday_daypart(enriched_requests(spark, tables))
+    return marts.weekday_daypart(mart_input(spark, tables))
 
 
 def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,15 +145,15 @@ def district_ranking(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_borough_medians(spark: SparkSession, tables: str) -> DataFrame:
-    return approx.approx_borough_medians(enriched_requests(spark, tables))
+    return approx.approx_borough_medians(mart_input(spark, tables))
 
 
 def approx_monthly_distinct(spark: SparkSession, tables: str) -> DataFrame:
-    return approx.approx_monthly_distinct(enriched_requests(spark, tables))
+    return approx.approx_monthly_distinct(mart_input(spark, tables))
 
 
 def mart_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    enriched = layers.mart_input(enriched_requests(spark, tables))
+    enriched = mart_input(spark, tables)
     return approx.mart_reconciliation(
         enriched,
         {
@@ -149,7 +172,7 @@ def raw_not_null(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def staged_not_null(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.staged_not_null(staged_requests(spark, tables))
+    return quality.staged_not_null(mart_input(spark, tables))
 
 
 def raw_unique_key(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,28 +180,27 @@ def raw_unique_key(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def staged_unique_key(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.repeated_keys(staged_requests(spark, tables))
+    return quality.repeated_keys(mart_input(spark, tables))
 
 
 def borough_accepted_values(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.borough_accepted_values(staged_requests(spark, tables))
+    return quality.borough_accepted_values(mart_input(spark, tables))
 
 
 def status_accepted_values(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.status_accepted_values(staged_requests(spark, tables))
+    return quality.status_accepted_values(mart_input(spark, tables))
 
 
 def closed_before_created(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.closed_before_created(staged_requests(spark, tables))
+    return quality.closed_before_created(mart_input(spark, tables))
 
 
 def valid_flag_consistency(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.valid_flag_consistency(enriched_requests(spark, tables))
+    return quality.valid_flag_consistency(mart_input(spark, tables))
 
 
 def check_summary(spark: SparkSession, tables: str) -> DataFrame:
-    r = raw(spark, tables)
-    return quality.check_summary(r, layers.mart_input(layers.enriched_from_raw(r)))
+    return quality.check_summary(raw(spark, tables), mart_input(spark, tables))
 
 
 # ---- freshness and load log ---------------------------------------------------------------

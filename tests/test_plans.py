@@ -21,12 +21,20 @@ def test_dedup_reduces_before_the_shuffle(spark, small_tables):
 
 
 def test_mart_shuffles_once_after_the_dedup(spark, small_tables):
+    from requestflow.operators import layers, marts
+
+    enriched = layers.mart_input(layers.enriched_from_raw(jobs.raw(spark, small_tables)))
     for name in ("borough_overall", "borough_summary", "monthly_volume", "weekday_daypart", "community_board_summary"):
-        plan = plan_of(getattr(jobs, name)(spark, small_tables))
+        plan = plan_of(getattr(marts, name)(enriched))
         assert exchanges(plan) == 2, name
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
 
 
+def test_marts_share_one_persisted_dedup(spark, small_tables):
+    plan = plan_of(jobs.monthly_volume(spark, small_tables))
+    assert "InMemoryTableScan" in plan
+
+
 def test_profile_scans_read_only_needed_columns(spark, small_tables):
     text = jobs.month_partition_counts(spark, small_tables)._jdf.queryExecution().executedPlan().treeString()
     read = re.search(r"ReadSchema: struct<([^>]*)>", text)
