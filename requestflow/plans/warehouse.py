@@ -1,8 +1,8 @@
 """Warehouse build: raw lake -> staged and enriched views -> ten checks -> five mart tables.
 
 The dedup shuffle runs once: the narrow projection of the enriched layer that
-the checks and marts read is checkpointed to the shared folder, and every
-check and mart scans that copy. Marts are written only when no check has
+the checks and marts read is written as Parquet to the shared folder, and
+every check and mart scans only the columns it needs from that copy. Marts are written only when no check has
 status 'error'; on an error the previous mart tables stay as they were.
 """
 
@@ -20,7 +20,7 @@ from requestflow.operators import layers, quality
 from requestflow.operators.marts import MART_BUILDERS
 from requestflow.schema import SERVING_NAMES
 from requestflow.sources.csvfiles import write_csv
-from requestflow.tables import ensure_checkpoint_dir
+from requestflow.tables import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,7 @@ def build_warehouse(
     *,
     enriched_as_table: bool = False,
     fail_on_error: bool = True,
+    work_dir: str | None = None,
 ) -> BuildResult:
     """Builds the layers, runs the checks and, if none errs, replaces the five mart tables.
 
@@ -70,15 +71,16 @@ def build_warehouse(
     is also written as table ``int_requests_enriched`` when asked. Returns the
     check summary (ten rows, collected once) and whether marts were written.
     With ``fail_on_error`` a failing gate raises ``quality.CheckFailed`` after
-    logging the summary.
+    logging the summary. The deduplicated narrow projection is written once
+    under ``work_dir`` (a fresh folder in the shared folder by default).
     """
     staged = layers.stage(layers.latest_per_key(raw))
     enriched = layers.enrich(staged)
     staged.createOrReplaceTempView(STAGED_VIEW)
     enriched.createOrReplaceTempView(ENRICHED_NAME)
 
-    ensure_checkpoint_dir(spark)
-    narrow = layers.mart_input(enriched).checkpoint(eager=True)
+    work = work_dir or new_work_dir(spark, "warehouse_build")
+    narrow = materialize(spark, layers.mart_input(enriched), f"{work}/mart_input")
 
     rows = quality.check_summary(raw, narrow).collect()
     summary = local_rows(spark, [tuple(r) for r in rows], SUMMARY_SCHEMA)

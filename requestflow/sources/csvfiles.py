@@ -94,10 +94,12 @@ def write_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> int
             fs.concat(first, _jarray(spark, rest))
         fs.rename(first, target_path)
     else:
+        # repartition, not coalesce: the lines are still built by parallel tasks;
+        # only the final write is a single task.
         (
             header.withColumn("_line_kind", F.lit(0))
             .unionByName(lines.withColumn("_line_kind", F.lit(1)))
-            .coalesce(1)
+            .repartition(1)
             .sortWithinPartitions("_line_kind")
             .select("value")
             .write.text(staging)

@@ -76,3 +76,19 @@ def ship_package(spark: SparkSession) -> None:
             out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table at ``path`` (a folder this run owns) and reads it back.
+
+    Cuts the lineage like ``checkpoint()``, but the copy is columnar and
+    compressed, and later scans read only the columns they use.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this run created (never one passed in by a caller)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
