@@ -433,15 +433,20 @@ def touched_month_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily job: load the landed pages, build and check the warehouse, export the marts."""
+    """The daily job: load the landed pages, build and check the warehouse, export the marts.
+
+    The load is kept even when a build check errs; then nothing is exported
+    and ``quality.CheckFailed`` is raised.
+    """
     from requestflow.plans.load import apply_pages
-    from requestflow.plans.warehouse import export_tables
+    from requestflow.plans.warehouse import build_warehouse, create_database, export_tables
+    from requestflow.tables import new_work_dir
 
     work, lake, state = work_copy(spark, tables, "full_refresh")
     apply_pages(spark, lake, pages(spark, tables), state)
-    _, database, result = _warehouse(spark, read_raw_lake(spark, lake), "full_refresh_build")
-    if not result.published:
-        return empty_frame(spark, "table_name string, rows long")
+    database = "rf_" + new_work_dir(spark, "db").rsplit("-", 1)[-1]
+    create_database(spark, database, f"{work}/warehouse")
+    build_warehouse(spark, read_raw_lake(spark, lake), database, work_dir=f"{work}/build")
     return export_tables(spark, database, f"{work}/export")
 
 
