@@ -27,14 +27,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Makes ``Dataset.checkpoint`` use the shared folder and returns it."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder name for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/requestflow-work/{job}-{uuid.uuid4().hex[:12]}"
