@@ -124,6 +124,20 @@ def weekday_daypart(spark: SparkSession, tables: str) -> DataFrame:
     return marts.weekday_daypart(mart_input(spark, tables))
 
 
+def agency_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return marts.agency_summary(mart_input(spark, tables))
+
+
+def complaint_type_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.complaint_type_ranking(borough_summary(spark, tables))
+
+
+def monthly_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    from requestflow.operators.backlog import monthly_backlog as backlog
+
+    return backlog(mart_input(spark, tables))
+
+
 def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
     return reports.headline_totals(borough_summary(spark, tables))
 

@@ -95,6 +95,7 @@ MART_INPUT_COLUMNS = (
     "unique_key",
     "created_date",
     "closed_date",
+    "agency",
     "complaint_type",
     "borough",
     "status",

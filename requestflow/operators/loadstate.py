@@ -89,15 +89,18 @@ def batch_audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def month_windows(spark: SparkSession, since, until) -> DataFrame:
+def month_windows(spark: SparkSession, since, until, lookback_days: int = 0) -> DataFrame:
     """Cuts [since midnight, until] into windows at month starts.
 
     One row per window: ``window_no`` from 1 in time order, ``window_start``,
     ``window_end``; each window ends at the next first of a month or at
     ``until``, whichever is earlier. No rows when ``since`` is not before ``until``.
+    ``lookback_days`` starts that many days before ``since``, to re-read recent
+    days whose requests may have closed since.
     """
     if isinstance(since, (dt.date, dt.datetime)) and not isinstance(since, dt.datetime):
         since = dt.datetime.combine(since, dt.time())
+    since = since - dt.timedelta(days=lookback_days)
     src = spark.range(1).select(
         ntz_lit(since).cast("date").cast("timestamp_ntz").alias("s"),
         ntz_lit(until).alias("u"),

@@ -98,3 +98,8 @@ MART_BUILDERS = {
     "mart_time_monthly_volume": monthly_volume,
     "mart_time_weekday_hour": weekday_daypart,
 }
+
+
+def agency_summary(enriched: DataFrame) -> DataFrame:
+    """All measures per responding agency (null is a group): which agency resolves fastest."""
+    return enriched.groupBy("agency").agg(*measures())

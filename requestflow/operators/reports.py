@@ -62,3 +62,23 @@ def borough_ranking(borough_overall: DataFrame) -> DataFrame:
 def district_ranking(community_board_summary: DataFrame) -> DataFrame:
     """Residential districts ranked by exact median response time; no row limit."""
     return rank_by_median(community_board_summary, "community_board")
+
+
+def complaint_type_ranking(borough_summary: DataFrame) -> DataFrame:
+    """Complaint types ranked within each known borough by exact median response time.
+
+    ``rank`` 1 is the fastest type of the borough; types without a valid
+    response time rank last. The window is partitioned by borough over mart
+    rows, so each task holds one borough's complaint types.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("borough").orderBy(
+        F.col("median_response_time").asc_nulls_last(), F.col("complaint_type").asc_nulls_last()
+    )
+    return (
+        borough_summary.where(RF.is_known_borough("borough"))
+        .withColumn("rank", F.rank().over(w).cast("int"))
+        .select("borough", "rank", "complaint_type", "total_requests", "avg_response_time", "median_response_time")
+        .orderBy("borough", "rank", F.col("complaint_type").asc_nulls_last())
+    )

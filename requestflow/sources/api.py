@@ -166,13 +166,17 @@ def scan_records_api(
     *,
     source: type[RecordsApiDataSource] = RecordsApiDataSource,
     max_records: int | None = None,
+    lookback_days: int = 0,
     **options,
 ) -> DataFrame:
     """Records created in (since, until], cut to midnight, one partition per month window.
 
     With ``max_records`` the result is the oldest ``max_records`` rows of the
-    whole range (by creation time, then key).
+    whole range (by creation time, then key). ``lookback_days`` moves the start
+    back, so requests closed after they were last fetched are read again; the
+    keyed upsert absorbs the overlap.
     """
+    since = since - dt.timedelta(days=lookback_days)
     from pyspark.sql import functions as F
 
     from requestflow.tables import ship_package

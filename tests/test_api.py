@@ -94,3 +94,9 @@ def test_lower_bound_excluded_upper_included(spark):
     created = sorted(r["created_date"] for r in df.collect())
     assert created[0] > "2024-01-30T00:00:00" and created[-1] <= "2024-01-31T00:00:00.000"
     assert len(created) == 4
+
+
+def test_lookback_rereads_recent_days(spark):
+    plain = scan_records_api(spark, T(2024, 2, 3), T(2024, 3, 1), source=FakeApi, page_size=50).count()
+    back = scan_records_api(spark, T(2024, 2, 3), T(2024, 3, 1), source=FakeApi, page_size=50, lookback_days=2).count()
+    assert back == plain + 8

@@ -137,3 +137,19 @@ def test_null_row_in_both_fields_gives_two_rows(zoned):
     )
     rows = quality.raw_not_null(raw).where("unique_key IS NULL").collect()
     assert sorted(r["column"] for r in rows) == ["created_date", "unique_key"]
+
+
+def test_monthly_backlog(zoned):
+    from requestflow.operators.backlog import monthly_backlog
+
+    got = [tuple(r) for r in monthly_backlog(enriched(zoned)).collect()]
+    assert got == [
+        (dt.date(2024, 1, 1), 4, 3, 1),
+        (dt.date(2024, 2, 1), 2, 2, 1),
+        (dt.date(2024, 3, 1), 2, 2, 1),
+    ]
+
+
+def test_complaint_type_ranking(zoned):
+    got = [tuple(r)[:3] for r in reports.complaint_type_ranking(marts.borough_summary(enriched(zoned))).collect()]
+    assert got == [("BRONX", 1, "Noise"), ("BRONX", 2, "Heat"), ("QUEENS", 1, "Heat"), ("QUEENS", 2, "Noise")]

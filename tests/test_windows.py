@@ -69,3 +69,11 @@ def test_freshness_grades(spark):
     empty = spark.createDataFrame([], "run_at timestamp, status string")
     row = loadstate.source_freshness(empty, now).first()
     assert (row["latest"], row["age_hours"], row["status"]) == (None, None, "error")
+
+
+def test_lookback_starts_earlier(spark):
+    rows = loadstate.month_windows(spark, dt.date(2024, 2, 3), T(2024, 2, 10), lookback_days=5).collect()
+    assert [(r["window_start"], r["window_end"]) for r in rows] == [
+        (T(2024, 1, 29), T(2024, 2, 1)),
+        (T(2024, 2, 1), T(2024, 2, 10)),
+    ]
