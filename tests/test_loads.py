@@ -219,3 +219,18 @@ def test_invalid_records_are_quarantined(spark, scratch):
         "bl": "bad_coordinates",
     }
     assert report.quarantined == 6
+
+
+def test_malformed_body_fails_the_window(spark, scratch):
+    from requestflow.plans.load import MalformedPages
+
+    lake = f"{scratch}/lake"
+    state = LoadState(f"{scratch}/state")
+    good = pages_frame(spark, [(T(2024, 5, 1), T(2024, 6, 1), T(2024, 6, 1, 9, tzinfo=UTC), [[rec("g", "2024-05-02T10:00:00.000")]])])
+    # A made-up truncated body, as a cut-off download would leave it.
+    broken = good.withColumn("body", F.lit('[{"unique_key": "g", "created_'))
+    with pytest.raises(MalformedPages):
+        apply_pages(spark, lake, broken, state)
+    audit = state.read_audit(spark).collect()
+    assert [r["status"] for r in audit] == ["failed"]
+    assert state.cursor(spark) is None
