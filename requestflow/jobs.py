@@ -40,18 +40,22 @@ BACKFILL_SINCE = dt.date(2026, 6, 1)
 
 
 def raw(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored raw lake of a tables folder, read with the fixed raw schema."""
     return read_raw_lake(spark, f"{tables.rstrip('/')}/service_requests.parquet")
 
 
 def pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed API pages of a tables folder."""
     return read_table(spark, tables, "request_pages")
 
 
 def audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The load audit log of a tables folder."""
     return read_table(spark, tables, "ingest_audit")
 
 
 def checkpoints(spark: SparkSession, tables: str) -> DataFrame:
+    """The cursor saves of a tables folder."""
     return read_table(spark, tables, "load_checkpoints")
 
 
@@ -64,18 +68,22 @@ def stored_cursor(spark: SparkSession, tables: str) -> dt.date | None:
 
 
 def raw_lake_read(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored row (repeats kept) with the fixed raw schema; labels stay two-digit text."""
     return raw(spark, tables)
 
 
 def latest_per_key(spark: SparkSession, tables: str) -> DataFrame:
+    """One stored copy per request key, the most recently created, before any typing."""
     return layers.latest_per_key(raw(spark, tables))
 
 
 def staged_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The deduplicated requests with timestamps and coordinates typed strictly."""
     return layers.stage(latest_per_key(spark, tables))
 
 
 def enriched_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged requests plus response time, validity, weekday, day part and weekend flag."""
     return layers.enrich(staged_requests(spark, tables))
 
 
@@ -105,68 +113,84 @@ def release_layers() -> None:
 
 
 def borough_overall(spark: SparkSession, tables: str) -> DataFrame:
+    """Request count, mean and exact median response time per known borough."""
     return marts.borough_overall(mart_input(spark, tables))
 
 
 def borough_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """All measures per borough and complaint type, unspecified and null boroughs kept."""
     return marts.borough_summary(mart_input(spark, tables))
 
 
 def community_board_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """All measures per residential community district."""
     return marts.community_board_summary(mart_input(spark, tables))
 
 
 def monthly_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """All measures per month of creation and complaint type."""
     return marts.monthly_volume(mart_input(spark, tables))
 
 
 def weekday_daypart(spark: SparkSession, tables: str) -> DataFrame:
+    """All measures per day part, weekday and complaint type."""
     return marts.weekday_daypart(mart_input(spark, tables))
 
 
 def agency_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """All measures per responding agency."""
     return marts.agency_summary(mart_input(spark, tables))
 
 
 def complaint_type_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Complaint types ranked by median response time within each known borough."""
     return reports.complaint_type_ranking(borough_summary(spark, tables))
 
 
 def monthly_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests opened and closed per month and still open at each month end."""
     from requestflow.operators.backlog import monthly_backlog as backlog
 
     return backlog(mart_input(spark, tables))
 
 
 def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct borough labels and all requests, from the borough by complaint type mart."""
     return reports.headline_totals(borough_summary(spark, tables))
 
 
 def monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests per month over all complaint types, in calendar order."""
     return reports.monthly_trend(monthly_volume(spark, tables))
 
 
 def weekday_pivot(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests per weekday in four day-part columns, Monday first."""
     return reports.weekday_pivot(weekday_daypart(spark, tables))
 
 
 def borough_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Known boroughs ranked by exact median response time, fastest first."""
     return reports.borough_ranking(borough_overall(spark, tables))
 
 
 def district_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Residential districts ranked by exact median response time, fastest first."""
     return reports.district_ranking(community_board_summary(spark, tables))
 
 
 def approx_borough_medians(spark: SparkSession, tables: str) -> DataFrame:
+    """Borough medians of valid response times from a fixed-size sketch."""
     return approx.approx_borough_medians(mart_input(spark, tables))
 
 
 def approx_monthly_distinct(spark: SparkSession, tables: str) -> DataFrame:
+    """HyperLogLog++ distinct request counts per month and complaint type."""
     return approx.approx_monthly_distinct(mart_input(spark, tables))
 
 
 def mart_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Summed counts of the three all-request marts against the distinct keys."""
     enriched = mart_input(spark, tables)
     return approx.mart_reconciliation(
         enriched,
@@ -182,38 +206,47 @@ def mart_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_not_null(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored rows with no key or no creation time (error)."""
     return quality.raw_not_null(raw(spark, tables))
 
 
 def staged_not_null(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged requests with no key or no creation time (error)."""
     return quality.staged_not_null(mart_input(spark, tables))
 
 
 def raw_unique_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys stored more than once in the raw lake (warning)."""
     return quality.repeated_keys(raw(spark, tables))
 
 
 def staged_unique_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys occurring more than once after the dedup (error)."""
     return quality.repeated_keys(mart_input(spark, tables))
 
 
 def borough_accepted_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Borough labels outside the five accepted names (warning)."""
     return quality.borough_accepted_values(mart_input(spark, tables))
 
 
 def status_accepted_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Status values outside the accepted list (warning)."""
     return quality.status_accepted_values(mart_input(spark, tables))
 
 
 def closed_before_created(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests closed before they were created (warning)."""
     return quality.closed_before_created(mart_input(spark, tables))
 
 
 def valid_flag_consistency(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests flagged valid with a negative response time (error)."""
     return quality.valid_flag_consistency(mart_input(spark, tables))
 
 
 def check_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten build checks with layer, severity, failure count and status."""
     return quality.check_summary(raw(spark, tables), mart_input(spark, tables))
 
 
@@ -221,26 +254,32 @@ def check_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours since the last load that did not fail, graded pass / warn / error."""
     return loadstate.source_freshness(audit(spark, tables), SOURCE_FRESHNESS_AS_OF)
 
 
 def data_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """Age of the newest stored request, graded pass / warn / error."""
     return loadstate.data_freshness(raw(spark, tables), DATA_FRESHNESS_AS_OF)
 
 
 def cursor_rewinds(spark: SparkSession, tables: str) -> DataFrame:
+    """Cursor saves that moved the cursor back."""
     return loadstate.cursor_rewinds(checkpoints(spark, tables))
 
 
 def audit_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Batches, records, fetch seconds and fetch rate per load outcome."""
     return loadstate.audit_rollup(audit(spark, tables))
 
 
 def batch_fetch_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Min, exact median and max fetch time and rate over successful batches."""
     return loadstate.batch_fetch_rates(audit(spark, tables))
 
 
 def month_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Load windows cut at month starts, from the stored cursor to the load end time."""
     bounds = loadstate.current_cursor(checkpoints(spark, tables)).select(
         F.col("last_created_date").cast("timestamp_ntz").alias("s"),
         ntz_lit(LOAD_UNTIL).alias("u"),
@@ -249,6 +288,7 @@ def month_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_cursor(spark: SparkSession, tables: str) -> DataFrame:
+    """The cursor after applying the landed window fetches in order."""
     return loadstate.load_cursor(pages(spark, tables), loadstate.current_cursor(checkpoints(spark, tables)))
 
 
@@ -256,22 +296,27 @@ def load_cursor(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def month_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, distinct keys and creation span per month folder."""
     return lakeprofile.month_partition_counts(raw(spark, tables))
 
 
 def cross_month_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys stored in more than one month folder."""
     return lakeprofile.cross_month_duplicates(raw(spark, tables))
 
 
 def missing_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Days in the lake's span with no stored request."""
     return lakeprofile.missing_days(raw(spark, tables))
 
 
 def window_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored rows inside a load window (lower bound excluded, upper included, at midnight)."""
     return lakeprofile.window_filter(raw(spark, tables), WINDOW_SINCE, WINDOW_UNTIL)
 
 
 def oldest_n_cap(spark: SparkSession, tables: str) -> DataFrame:
+    """The oldest N stored rows after a start date, one budget for the whole range."""
     return lakeprofile.oldest_n(raw(spark, tables), OLDEST_SINCE, OLDEST_N)
 
 
@@ -279,18 +324,22 @@ def oldest_n_cap(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def page_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed page body as one row per record, 18 fields as text."""
     return _page_records(pages(spark, tables))
 
 
 def record_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed records that cannot be stored, each with the first rule it breaks."""
     return validation.rejected(parse_pages(pages(spark, tables)))
 
 
 def closure_catchup(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored requests without closure that later landed pages show closed."""
     return incoming.closure_catchup(raw(spark, tables), page_records(spark, tables))
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys first landed after the cursor passed their creation day, never stored."""
     return incoming.late_arrivals(raw(spark, tables), page_records(spark, tables), stored_cursor(spark, tables))
 
 
