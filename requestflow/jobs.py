@@ -97,6 +97,7 @@ _MART_INPUTS: dict[tuple[str, str], DataFrame] = {}
 
 
 def mart_input(spark: SparkSession, tables: str) -> DataFrame:
+    """The narrow enriched projection of a tables folder, persisted once per session."""
     key = (spark.sparkContext.applicationId, tables.rstrip("/"))
     df = _MART_INPUTS.get(key)
     if df is None:
@@ -350,6 +351,10 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def work_copy(spark: SparkSession, tables: str, job: str, *, with_lake: bool = True, with_state: bool = True):
+    """A fresh work folder with a month-partitioned copy of the stored lake and of the load state.
+
+    Returns (work folder, lake path, load state).
+    """
     from requestflow.plans.loadstate_store import LoadState
     from requestflow.sources.lake import write_months
     from requestflow.tables import new_work_dir
@@ -419,6 +424,7 @@ def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, raw_df: DataFrame, job: str, *, enriched_as_table: bool = False):
+    """Builds the warehouse into a fresh catalog database; returns (work folder, database, result)."""
     from requestflow.plans.warehouse import build_warehouse, create_database
     from requestflow.tables import new_work_dir
 
