@@ -183,11 +183,18 @@ def _grade(age: F.Column) -> F.Column:
     )
 
 
-def source_freshness(audit: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """How long ago the load last ran (audit rows not failed), graded pass / warn / error."""
+def source_freshness(
+    audit: DataFrame, as_of: dt.datetime, column: str = "run_at", status_column: str | None = "status"
+) -> DataFrame:
+    """How long ago the load last ran, graded pass / warn / error.
+
+    ``column`` is the instant to age (the audit's ``run_at`` by default); rows
+    whose ``status_column`` is 'failed' do not count.
+    """
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    latest = audit.where(F.col("status") != "failed").agg(F.max("run_at").alias("latest"))
+    rows = audit if status_column is None else audit.where(F.col(status_column) != "failed")
+    latest = rows.agg(F.max(column).alias("latest"))
     age = F.timestamp_diff("MICROSECOND", F.col("latest"), instant_lit(as_of)) / F.lit(3.6e9)
     return latest.select("latest", age.cast("double").alias("age_hours")).withColumn(
         "status", _grade(F.col("age_hours"))
