@@ -64,6 +64,46 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _single_writer(header: DataFrame, lines: DataFrame, staging: str) -> None:
+    # repartition, not coalesce: the lines are still built by parallel tasks;
+    # only the final write is a single task.
+    (
+        header.withColumn("_line_kind", F.lit(0))
+        .unionByName(lines.withColumn("_line_kind", F.lit(1)))
+        .repartition(1)
+        .sortWithinPartitions("_line_kind")
+        .select("value")
+        .write.text(staging)
+    )
+
+
+def _parts(spark: SparkSession, fs, folder: str) -> list:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = [st.getPath() for st in fs.listStatus(path) if st.getPath().getName().startswith("part-")]
+    return sorted(found, key=lambda p: p.getName())
+
+
+def _concatenated(spark: SparkSession, fs, header: DataFrame, lines: DataFrame, staging: str):
+    """Parallel part files joined in place by the file system; None when it cannot concatenate."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    header.coalesce(1).write.text(f"{staging}/header")
+    lines.write.text(f"{staging}/data")
+    joined = Path(f"{staging}/joined")
+    fs.mkdirs(joined)
+    ordered = []
+    for i, part in enumerate(_parts(spark, fs, f"{staging}/header") + _parts(spark, fs, f"{staging}/data")):
+        dst = Path(joined, f"{i:06d}")
+        fs.rename(part, dst)
+        ordered.append(dst)
+    if len(ordered) > 1:
+        try:
+            fs.concat(ordered[0], _jarray(spark, ordered[1:]))
+        except Exception as exc:  # the file system refused; rewrite through one task
+            log.warning("cannot concatenate CSV parts in place (%s); writing one file", exc)
+            return None
+    return ordered[0]
+
+
 def write_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> int:
     """Writes ``df`` to ``<folder>/<name>.csv`` (header first) and returns the number of data lines."""
     folder = folder.rstrip("/")
@@ -76,36 +116,16 @@ def write_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> int
     if fs.exists(target_path):
         raise FileExistsError(f"{target} already exists")
     staging_path = spark._jvm.org.apache.hadoop.fs.Path(staging)
-    concat_ok = fs.getScheme() in ("hdfs", "viewfs")
-    if concat_ok:
-        header.coalesce(1).write.text(f"{staging}/0-header")
-        lines.write.text(f"{staging}/1-data")
-        parts = [
-            st.getPath()
-            for sub in ("0-header", "1-data")
-            for st in sorted(
-                fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/{sub}")),
-                key=lambda s: s.getPath().getName(),
-            )
-            if st.getPath().getName().startswith("part-")
-        ]
-        first, rest = parts[0], parts[1:]
-        if rest:
-            fs.concat(first, _jarray(spark, rest))
-        fs.rename(first, target_path)
-    else:
-        # repartition, not coalesce: the lines are still built by parallel tasks;
-        # only the final write is a single task.
-        (
-            header.withColumn("_line_kind", F.lit(0))
-            .unionByName(lines.withColumn("_line_kind", F.lit(1)))
-            .repartition(1)
-            .sortWithinPartitions("_line_kind")
-            .select("value")
-            .write.text(staging)
-        )
-        part = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")][0]
-        fs.rename(part, target_path)
+    single = None
+    if fs.getScheme() in ("hdfs", "viewfs"):
+        single = _concatenated(spark, fs, header, lines, staging)
+        if single is None:
+            obs = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
+            lines = csv_lines(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    if single is None:
+        _single_writer(header, lines, f"{staging}/single")
+        single = _parts(spark, fs, f"{staging}/single")[0]
+    fs.rename(single, target_path)
     fs.delete(staging_path, True)
     return int(obs.get["rows"])
 
