@@ -155,6 +155,20 @@ def monthly_backlog(spark: SparkSession, tables: str) -> DataFrame:
     return backlog(mart_input(spark, tables))
 
 
+def channel_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests per month and filing channel, with each channel's share of the month."""
+    from requestflow.operators.profiles import channel_mix as mix
+
+    return mix(mart_input(spark, tables))
+
+
+def zip_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests and distinct ZIP texts per borough label and ZIP form (five digits, ZIP+4, placeholders)."""
+    from requestflow.operators.profiles import zip_profile as profile
+
+    return profile(mart_input(spark, tables))
+
+
 def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct borough labels and all requests, from the borough by complaint type mart."""
     return reports.headline_totals(borough_summary(spark, tables))

@@ -97,6 +97,8 @@ MART_INPUT_COLUMNS = (
     "closed_date",
     "agency",
     "complaint_type",
+    "open_data_channel_type",
+    "incident_zip",
     "borough",
     "status",
     "community_board",
