@@ -9,6 +9,7 @@ status 'error'; on an error the previous mart tables stay as they were.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +95,18 @@ def build_warehouse(
             raise
         return BuildResult(summary, False)
 
+    writes = [(name, build(narrow)) for name, build in MART_BUILDERS.items()]
     if enriched_as_table:
-        enriched.write.mode("overwrite").saveAsTable(f"`{database}`.`{ENRICHED_NAME}`")
-    for name, build in MART_BUILDERS.items():
-        build(narrow).write.mode("overwrite").saveAsTable(f"`{database}`.`{name}`")
+        writes.append((ENRICHED_NAME, enriched))
+    # The writes are independent jobs over the same staged input; submitting
+    # them together lets the scheduler fill the cluster while one job waits
+    # on its last tasks.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [
+            pool.submit(df.write.mode("overwrite").saveAsTable, f"`{database}`.`{name}`") for name, df in writes
+        ]
+        for f in futures:
+            f.result()
     return BuildResult(summary, True)
 
 
