@@ -136,10 +136,12 @@ def export_tables(
     if not names:
         log.warning("no tables to export in %s", database)
     manifest = []
-    for name in names:
-        rows = write_csv(spark, spark.table(f"`{database}`.`{name}`"), folder, name)
-        manifest.append((name, rows))
-        log.info("exported %s: %d rows", name, rows)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = {name: pool.submit(write_csv, spark, spark.table(f"`{database}`.`{name}`"), folder, name) for name in names}
+        for name in names:
+            rows = futures[name].result()
+            manifest.append((name, rows))
+            log.info("exported %s: %d rows", name, rows)
     log.info("exported %d tables, %d rows in total", len(manifest), sum(r for _, r in manifest))
     return local_rows(spark, manifest, MANIFEST_SCHEMA)
 
