@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestflow import functions as RF
-from requestflow.schema import PARTITION_COLUMNS, RAW_COLUMNS
+from requestflow.schema import PARTITION_COLUMNS
 
 
 def month_partition_counts(raw: DataFrame) -> DataFrame:

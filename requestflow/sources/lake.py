@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow import functions as RF
 from requestflow.schema import PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 
 
@@ -24,16 +23,6 @@ def read_raw_lake(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
-def with_month_labels(df: DataFrame) -> DataFrame:
-    """Sets the folder labels from each row's own ``created_date``."""
-    return df.withColumns(
-        {
-            "created_year": RF.year_label("created_date"),
-            "created_month": RF.month_label("created_date"),
-        }
-    ).select(*RAW_COLUMNS)
-
-
 def write_months(df: DataFrame, path: str, *, replace_all: bool = False) -> None:
     """Writes raw rows into their month folders.
 
@@ -58,15 +47,6 @@ def month_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def touched_months(df: DataFrame) -> list[tuple[str, str]]:
-    """The (year, month) labels present in ``df``, collected to the driver.
-
-    The list is bounded by the calendar (one entry per month), not by the data.
-    """
-    rows = df.select(*PARTITION_COLUMNS).distinct().collect()
-    return sorted((r[0], r[1]) for r in rows)
-
-
 def in_months(months: list[tuple[str, str]]) -> F.Column:
     """Partition filter for a list of (year, month) labels; prunes folders at listing time."""
     if not months:
