@@ -427,11 +427,18 @@ def partition_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """One audit row per landed window fetch, appended to a copy of the audit table; returns the new rows."""
+    """One audit row per landed window fetch, in fetch order, appended to a copy of the audit table.
+
+    The rows (one per window fetch) are fixed once, so the returned rows are
+    exactly the appended ones, ``run_at`` included.
+    """
+    from requestflow.plans.loadstate_store import AUDIT_SCHEMA
+
     _, _, state = work_copy(spark, tables, "batch_audit", with_lake=False)
-    started = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=1)
-    state.append_audit(loadstate.batch_audit(pages(spark, tables)))
-    return state.read_audit(spark).where(F.col("run_at") >= instant_lit(started)).orderBy("run_at", "batch_start")
+    rows = [tuple(r) for r in loadstate.batch_audit(pages(spark, tables)).collect()]
+    new = local_rows(spark, rows, AUDIT_SCHEMA)
+    state.append_audit(new)
+    return new
 
 
 # ---- warehouse, exports, refresh ----------------------------------------------------------
