@@ -25,9 +25,11 @@ def ntz_lit(value: dt.datetime | dt.date | str) -> Column:
 
 
 def instant_lit(value: dt.datetime) -> Column:
-    """A timestamp literal for an instant; a naive value is taken as UTC."""
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
+    """A timestamp literal for an instant.
+
+    A naive value is read in the Python process's local zone, which is how
+    PySpark returns timestamps from ``collect``.
+    """
     return F.lit(value.astimezone(dt.timezone.utc).isoformat(sep=" ")).cast("timestamp")
 
 
