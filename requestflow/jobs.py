@@ -376,7 +376,7 @@ def work_copy(spark: SparkSession, tables: str, job: str, *, with_lake: bool = T
     work = new_work_dir(spark, job)
     lake = f"{work}/lake"
     if with_lake:
-        write_months(raw(spark, tables), lake, replace_all=True)
+        write_months(raw(spark, tables), lake, new_lake=True)
     state = LoadState(f"{work}/state")
     if with_state:
         state.seed(checkpoints(spark, tables), audit(spark, tables))

@@ -23,23 +23,21 @@ def read_raw_lake(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
-def write_months(df: DataFrame, path: str, *, replace_all: bool = False) -> None:
+def write_months(df: DataFrame, path: str, *, new_lake: bool = False) -> None:
     """Writes raw rows into their month folders.
 
     By default only the months present in ``df`` are replaced (dynamic
-    partition overwrite); other months are left untouched. ``replace_all``
-    rewrites the whole lake. A ``rebalance`` hint on the folder labels lets
-    adaptive execution split a large month over several tasks and merge small
-    ones, so files stay near the advisory size instead of one task per month.
+    partition overwrite); other months are left untouched. ``new_lake`` starts
+    a lake at a path that must not exist yet. A ``rebalance`` hint on the
+    folder labels lets adaptive execution split a large month over several
+    tasks and merge small ones, so files stay near the advisory size instead
+    of one task per month.
     """
-    writer = (
-        df.select(*RAW_COLUMNS)
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-    )
-    writer.parquet(path)
+    writer = df.select(*RAW_COLUMNS).hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
+    if new_lake:
+        writer.mode("errorifexists").parquet(path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def month_counts(df: DataFrame) -> DataFrame:

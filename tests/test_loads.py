@@ -28,7 +28,7 @@ def stored_lake(spark, path, rows):
             created_month=f"{created.month:02d}",
         )
         full.append(tuple(r[c] for c in RAW_COLUMNS))
-    write_months(spark.createDataFrame(full, RAW_SCHEMA), path, replace_all=True)
+    write_months(spark.createDataFrame(full, RAW_SCHEMA), path, new_lake=True)
 
 
 def lake_rows(spark, path):
@@ -148,7 +148,7 @@ def test_split_loads_equal_one_load(spark, lake, scratch, tables):
     one = f"{scratch}/one"
     split = f"{scratch}/split"
     for path in (one, split):
-        write_months(jobs.raw(spark, tables), path, replace_all=True)
+        write_months(jobs.raw(spark, tables), path, new_lake=True)
     apply_pages(spark, one, pages, LoadState(f"{scratch}/s1"))
     s2 = LoadState(f"{scratch}/s2")
     apply_pages(spark, split, pages, s2, windows_per_commit=1)
@@ -165,7 +165,7 @@ def test_failed_window_then_restart(spark, scratch, tables):
     pages = jobs.pages(spark, tables)
     straight, broken = f"{scratch}/straight", f"{scratch}/broken"
     for path in (straight, broken):
-        write_months(jobs.raw(spark, tables), path, replace_all=True)
+        write_months(jobs.raw(spark, tables), path, new_lake=True)
     s1, s2 = LoadState(f"{scratch}/s1"), LoadState(f"{scratch}/s2")
     for s in (s1, s2):
         s.seed(jobs.checkpoints(spark, tables), None)
