@@ -65,3 +65,26 @@ def test_mart_median_is_exact(spark):
     assert row["median_response_time"] == 3.0
     assert row["total_response_time"] == 17 and row["avg_response_time"] == 4.25
     assert df.agg(F.percentile_approx("response_time", 0.5)).first()[0] == 2
+
+
+def _read_schemas(df) -> list[set]:
+    text = df._jdf.queryExecution().executedPlan().treeString()
+    return [{c.split(":")[0] for c in m.split(",")} for m in re.findall(r"ReadSchema: struct<([^>]*)>", text)]
+
+
+def test_refresh_reads_two_columns_of_the_whole_lake(spark, small_tables):
+    from requestflow.plans.refresh import monthly_volume_for_months
+
+    df = monthly_volume_for_months(jobs.raw(spark, small_tables), [("2026", "06")])
+    schemas = _read_schemas(df)
+    assert {"unique_key", "created_date"} in schemas
+    text = df._jdf.queryExecution().executedPlan().treeString()
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    wide = [line for line in scans if "descriptor" in line.split("]")[0]]
+    assert wide and all("EqualTo(created_year,2026)" in line for line in wide)
+
+
+def test_late_arrivals_reads_only_keys_of_the_lake(spark, small_tables):
+    df = jobs.late_arrivals(spark, small_tables)
+    lake_scans = [s for s in _read_schemas(df) if "created_year" in s or s == {"unique_key"}]
+    assert {"unique_key"} in lake_scans
