@@ -68,8 +68,14 @@ def test_mart_median_is_exact(spark):
 
 
 def _read_schemas(df) -> list[set]:
+    """Column sets of every Parquet scan in the physical plan."""
     text = df._jdf.queryExecution().executedPlan().treeString()
-    return [{c.split(":")[0] for c in m.split(",")} for m in re.findall(r"ReadSchema: struct<([^>]*)>", text)]
+    out = []
+    for line in text.splitlines():
+        m = re.search(r"FileScan parquet \[([^\]]*)\]", line)
+        if m:
+            out.append({c.split("#")[0] for c in m.group(1).split(",")})
+    return out
 
 
 def test_refresh_reads_two_columns_of_the_whole_lake(spark, small_tables):
