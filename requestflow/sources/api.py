@@ -47,6 +47,10 @@ FIELDS = (
     "longitude",
 )
 API_SCHEMA = ", ".join(f"{f} string" for f in FIELDS) + ", window_start string, window_end string"
+# With option output=pages: one row per fetched page, its records kept as the JSON text received.
+PAGES_SCHEMA = (
+    "window_start string, window_end string, page_offset long, page_limit int, fetched_at string, body string"
+)
 
 
 def http_fetch(endpoint: str, params: dict, headers: dict, timeout: float) -> list[dict]:
@@ -90,6 +94,7 @@ class RecordsApiReader(DataSourceReader):
         token = options.get("app_token")
         self.headers = {options.get("token_header", "X-App-Token"): token} if token else {}
         self.fetcher = fetcher
+        self.pages = options.get("output", "records") == "pages"
 
     def partitions(self):
         return [
@@ -123,8 +128,17 @@ class RecordsApiReader(DataSourceReader):
             if limit <= 0:
                 return
             page = self._page(lo, hi, offset, limit)
+            if self.pages:
+                arrived = dt.datetime.now(dt.timezone.utc).isoformat()
+                yield (partition.start, partition.end, offset, limit, arrived, json.dumps(page))
             if not page:
                 return
+            if self.pages:
+                offset += len(page)
+                taken += len(page)
+                if len(page) < limit:
+                    return
+                continue
             for rec in page:
                 yield tuple(None if rec.get(f) is None else str(rec.get(f)) for f in FIELDS) + (
                     partition.start,
@@ -146,7 +160,7 @@ class RecordsApiDataSource(DataSource):
         return "records_api"
 
     def schema(self) -> str:
-        return API_SCHEMA
+        return PAGES_SCHEMA if self.options.get("output") == "pages" else API_SCHEMA
 
     def page_fetcher(self):
         spec = self.options.get("fetcher")
@@ -195,3 +209,55 @@ def scan_records_api(
             max_records
         )
     return df
+
+
+def land_api_pages(
+    spark: SparkSession,
+    since: dt.datetime,
+    until: dt.datetime,
+    landing: str,
+    *,
+    source: type[RecordsApiDataSource] = RecordsApiDataSource,
+    **options,
+) -> DataFrame:
+    """Fetches (since, until] page by page and lands the pages under ``landing/run=<id>``.
+
+    Returns this run's pages in the landed-page layout. Page and fetch ids
+    are hashes of (run, window, offset), so a retried task lands the same ids;
+    ``fetched_at`` is each page's arrival time; the final empty or short page
+    of a window is landed too, so an empty window is audited as an empty fetch.
+    The pages are fetched once, by the write; the result is read back from it.
+    """
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from requestflow.tables import ship_package
+
+    ship_package(spark)
+    spark.dataSource.register(source)
+    run = uuid.uuid4().hex
+    reader = (
+        spark.read.format(source.name())
+        .option("since", since.isoformat())
+        .option("until", until.isoformat())
+        .option("output", "pages")
+    )
+    for k, v in options.items():
+        if v is not None:
+            reader = reader.option(k, str(v))
+    raw = reader.load()
+    pages = raw.select(
+        F.abs(F.xxhash64(F.lit(run), "window_start", "page_offset")).alias("page_id"),
+        F.abs(F.xxhash64(F.lit(run), "window_start")).alias("fetch_id"),
+        F.lit(0).alias("slice_no"),
+        F.col("window_start").cast("timestamp_ntz").alias("batch_start"),
+        F.col("window_end").cast("timestamp_ntz").alias("batch_end"),
+        "page_offset",
+        "page_limit",
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+        "body",
+    )
+    target = f"{landing.rstrip('/')}/run={run}"
+    pages.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(pages.schema).parquet(target)

@@ -100,3 +100,27 @@ def test_lookback_rereads_recent_days(spark):
     plain = scan_records_api(spark, T(2024, 2, 3), T(2024, 3, 1), source=FakeApi, page_size=50).count()
     back = scan_records_api(spark, T(2024, 2, 3), T(2024, 3, 1), source=FakeApi, page_size=50, lookback_days=2).count()
     assert back == plain + 8
+
+
+def test_load_from_api_end_to_end(spark, scratch):
+    from requestflow.plans.load import load_from_api
+    from requestflow.plans.loadstate_store import LoadState
+    from requestflow.sources.lake import read_raw_lake
+
+    state = LoadState(f"{scratch}/state")
+    lake, landing = f"{scratch}/lake", f"{scratch}/landing"
+    with pytest.raises(ValueError):
+        load_from_api(spark, lake, state, landing, T(2024, 3, 1), source=FakeApi, page_size=10)
+    report = load_from_api(
+        spark, lake, state, landing, T(2024, 3, 1), since=dt.date(2024, 1, 28), source=FakeApi, page_size=10, backoff_seconds=0
+    )
+    rows = read_raw_lake(spark, lake).collect()
+    assert sorted(r["unique_key"] for r in rows) == sorted(r["unique_key"] for r in RECORDS)
+    assert {(r["created_year"], r["created_month"]) for r in rows} == {("2024", "01"), ("2024", "02")}
+    last = max(dt.datetime.fromisoformat(r["created_date"]) for r in RECORDS)
+    assert report.cursor == last.date() == state.cursor(spark)
+    audit = state.read_audit(spark).collect()
+    assert sorted(r["records"] for r in audit) == [12, 13] and {r["status"] for r in audit} == {"success"}
+
+    again = load_from_api(spark, lake, state, landing, T(2024, 1, 1), source=FakeApi, page_size=10)
+    assert again.applied == [] and state.read_audit(spark).count() == 2
