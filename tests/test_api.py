@@ -124,3 +124,15 @@ def test_load_from_api_end_to_end(spark, scratch):
 
     again = load_from_api(spark, lake, state, landing, T(2024, 1, 1), source=FakeApi, page_size=10)
     assert again.applied == [] and state.read_audit(spark).count() == 2
+
+
+def test_load_from_api_with_empty_range_does_nothing(spark, scratch):
+    from requestflow.plans.load import load_from_api
+    from requestflow.plans.loadstate_store import LoadState
+
+    state = LoadState(f"{scratch}/state")
+    report = load_from_api(spark, f"{scratch}/lake", state, f"{scratch}/landing", T(2024, 3, 1), since=T(2024, 3, 1), source=FakeApi)
+    assert report.applied == [] and state.read_audit(spark).count() == 0
+    import os
+
+    assert not os.path.exists(f"{scratch}/lake") and not os.path.exists(f"{scratch}/landing")

@@ -234,3 +234,10 @@ def test_malformed_body_fails_the_window(spark, scratch):
     audit = state.read_audit(spark).collect()
     assert [r["status"] for r in audit] == ["failed"]
     assert state.cursor(spark) is None
+
+
+def test_new_lake_refuses_an_existing_path(spark, lake):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        write_months(read_raw_lake(spark, lake), lake, new_lake=True)

@@ -77,3 +77,10 @@ def test_lookback_starts_earlier(spark):
         (T(2024, 1, 29), T(2024, 2, 1)),
         (T(2024, 2, 1), T(2024, 2, 10)),
     ]
+
+
+def test_freshness_of_another_column(spark):
+    now = T(2026, 6, 10, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(now - dt.timedelta(hours=40),)], "saved_at timestamp")
+    row = loadstate.source_freshness(log, now, column="saved_at", status_column=None).first()
+    assert row["status"] == "warn" and abs(row["age_hours"] - 40) < 1e-9
