@@ -59,8 +59,14 @@ def weighted(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return doc[starts], flat[starts], np.diff(np.r_[starts, len(flat)])
 
 
-def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docs: int) -> np.ndarray:
+def weights(counts: np.ndarray) -> np.ndarray:
+    """Weights of shingles that occur so often: 1 and the logarithm, so that one repeated phrase doesn't outweigh a text."""
+    return 1 + np.log(counts)
+
+
+def signatures(doc: np.ndarray, shingle: np.ndarray, count: np.ndarray, docs: int) -> np.ndarray:
     """The winning shingle of every slot, one row for each document; documents without shingles have zeros."""
+    weight = weights(count)
     earliest = np.full(docs * SLOTS, np.inf)
     winner = np.zeros(docs * SLOTS, np.uint64)
     slot = (shingle % np.uint64(SLOTS)).astype(np.int64)
@@ -86,8 +92,11 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     at = np.searchsorted(b[0], a[0])
     at[at == len(b[0])] = 0
     shared = b[0][at] == a[0] if len(b[0]) else np.zeros(len(a[0]), bool)
-    x, y = a[1][shared].astype(float), b[1][at[shared]].astype(float)
-    only_a, only_b = a[1].sum() - x.sum(), b[1].sum() - y.sum()
+    if not shared.any():
+        return 0.0
+    all_x, all_y = weights(a[1]), weights(b[1])
+    x, y = all_x[shared], all_y[at[shared]]
+    only_a, only_b = all_x.sum() - x.sum(), all_y.sum() - y.sum()
     ratios, which = np.unique(x / y, return_inverse=True)
     whole = np.array([only_a + r * only_b + np.maximum(x, r * y).sum() for r in ratios])
-    return float((x / whole[which]).sum()) if len(x) else 0.0
+    return float((x / whole[which]).sum())
