@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.llm import bpe, maintext, mixture, nearest, quality, sharding, text_neardup, toxicity, vector_neardup
+from requestflow.llm import bpe, maintext, mixture, nearest, pii, quality, sharding, text_neardup, toxicity, vector_neardup
 from requestflow.tables import new_work_dir, read_table
 
 
@@ -114,3 +114,22 @@ def near_duplicate_documents(spark: SparkSession, tables_folder: str) -> DataFra
     docs = read_table(spark, tables_folder, "documents").select(F.col("doc_id").alias("id"), "text")
     found = text_neardup.near_duplicate_texts(spark, docs, new_work_dir(spark, "texts"), 0.8)
     return found.select(F.col("id").alias("doc_id"), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
+
+
+def personal_data(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """Spans of personal data in every document, with counts and a digest of those that fit the strict rules."""
+    docs = read_table(spark, tables_folder, "documents")
+    wanted = pii.train_spans(spark, docs, new_work_dir(spark, "personal"))
+    found = docs.select("doc_id", pii.personal_spans(F.col("text"), wanted).alias("found"))
+    names = F.array(*map(F.lit, pii.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    fitting = F.filter("found", lambda s: s["fits"])
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(fitting, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(fitting), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
