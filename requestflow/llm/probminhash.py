@@ -100,3 +100,23 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     ratios, which = np.unique(x / y, return_inverse=True)
     whole = np.array([only_a + r * only_b + np.maximum(x, r * y).sum() for r in ratios])
     return float((x / whole[which]).sum())
+
+
+def near_rows(one: tuple[np.ndarray, np.ndarray], many: list[tuple[np.ndarray, np.ndarray]], least: float) -> np.ndarray:
+    """Which of ``many`` documents have a similarity of ``least`` or more to ``one``, in one sweep over their shingles.
+
+    Where shared shingles have equal weights, the similarity is the shared over
+    the joint weight; the few other documents are compared one by one.
+    """
+    ends = np.cumsum([len(m[0]) for m in many])
+    starts = np.r_[0, ends[:-1]]
+    shingle, weight = np.concatenate([m[0] for m in many]), weights(np.concatenate([m[1] for m in many]))
+    own = weights(one[1])
+    at = np.minimum(np.searchsorted(one[0], shingle), len(one[0]) - 1)
+    shared = one[0][at] == shingle
+    common = np.add.reduceat(np.where(shared, weight, 0.0), starts)
+    near = common >= least * (own.sum() + np.add.reduceat(weight, starts) - common) - 1e-9
+    uneven = np.logical_or.reduceat(shared & (own[at] != weight), starts)
+    for i in np.flatnonzero(uneven):
+        near[i] = probability_jaccard(one, many[i]) >= least
+    return near

@@ -10,18 +10,19 @@
    members outside its largest group are compared with all members of other
    groups, so a link is never missed because of the choice in step 2.
 
-A group of any size costs as many comparisons as it has members, but for the
-few texts that step 2 leaves apart.
+A group of any size costs as many rows as it has members; the few texts that
+step 2 leaves apart meet the others in blocks of ``BLOCK`` rows inside tasks.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestflow.llm import probminhash as pmh
@@ -31,6 +32,7 @@ from requestflow.tables import materialize
 
 #: With 24 bands of 6 slots, a pair of similarity 0.8 shares a bucket with probability 0.999.
 BANDS, BAND_SLOTS = 24, 6
+BLOCK = 1024
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -60,13 +62,15 @@ def sketch(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("id", "text"), run, f"id {kind}, words binary, bands array<bigint>, shingles binary")
 
 
+def unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a text and their counts."""
+    both = np.frombuffer(packed, np.uint32)
+    return both[: len(both) // 2], both[len(both) // 2 :]
+
+
 def linked_pairs(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """Those of the pairs (``a``, ``b``) with a similarity of ``least`` or more."""
 
-    def unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-        both = np.frombuffer(packed, np.uint32)
-        return both[: len(both) // 2], both[len(both) // 2 :]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "one"):
             both = zip(rows.column("one"), rows.column("other"))
@@ -80,10 +84,61 @@ def linked_pairs(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFra
     return map_batches(joined, run, f"a {kind}, b {kind}")
 
 
+def links_across(members: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Links between different groups of a bucket, one for each text outside the largest and group it belongs with.
+
+    ``members`` has ``bucket``, ``id``, ``component``, ``size`` (texts of the
+    bucket) and ``loose`` (outside the largest group). A bucket is dealt out in
+    blocks; each block of loose texts meets each block of all texts.
+    """
+
+    def dealt(parts: Column, salt: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(salt)), parts).cast("int")
+
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+    columns = ["bucket", "id", "component"]
+    others = members.select(*columns, F.lit(False).alias("asks"), dealt(blocks, 1).alias("part"), every.alias("turn"))
+    askers = members.filter("loose").select(*columns, F.lit(True).alias("asks"), every.alias("part"), dealt(blocks, 2).alias("turn"))
+    shingles = sketches.select(F.col("id").alias("_id"), "shingles")
+    rows = others.union(askers).join(shingles, F.col("id") == F.col("_id")).drop("_id")
+    key = ["bucket", "part", "turn"]
+
+    def compare(rows: pa.Table) -> Iterator[tuple[int, int]]:
+        asks = rows["asks"].to_numpy()
+        if not asks.any() or asks.all():
+            return
+        ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
+        texts = [unpacked(x.as_py()) for x in rows["shingles"]]
+        there = np.flatnonzero(~asks)
+        many = [texts[i] for i in there]
+        for i in np.flatnonzero(asks):
+            near = there[pmh.near_rows(texts[i], many, least)]
+            near = near[component[near] != component[i]]
+            for j in near[np.unique(component[near], return_index=True)[1]]:
+                yield min(ids[i], ids[j]), max(ids[i], ids[j])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last block may go on in the next batch
+        for batch in itertools.chain(batches, [None]):
+            rows = pa.Table.from_batches([batch]) if batch else None
+            rows = pa.concat_tables([t for t in (held, rows) if t is not None]) if held is not None or batch else None
+            if rows is None or not rows.num_rows:
+                continue
+            at = np.column_stack([rows[k].to_numpy() for k in key])
+            ends = [*(np.flatnonzero((at[1:] != at[:-1]).any(1)) + 1), rows.num_rows]
+            held = rows.slice(ends[-2] if len(ends) > 1 else 0) if batch else None
+            whole = ends[:-1] if batch else ends
+            found = [p for a, b in zip([0, *whole], whole) for p in compare(rows.slice(a, b - a))]
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return map_batches(rows.repartition(*key).sortWithinPartitions(*key), run, "a bigint, b bigint")
+
+
 def near_duplicate_texts(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.8) -> DataFrame:
     """The class of every document: the smallest id among the documents that links lead to, itself included.
 
-    ``docs`` has ``id``, unique, and ``text``. Texts are compared in lower case
+    ``docs`` has ``id``, unique and an integer, and ``text``. Texts are compared in lower case
     by runs of five words, a shorter text as one run. Null, empty and blank
     texts are copies of each other. Returns ``id`` and ``class_id``.
     """
@@ -110,14 +165,13 @@ def near_duplicate_texts(spark: SparkSession, docs: DataFrame, folder: str, leas
     )
     grouped = materialize(spark, grouped, f"{folder}/grouped")
     parts = grouped.groupBy("bucket", "component").count().groupBy(F.col("bucket").alias("_bucket"))
-    parts = parts.agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("count", "component"))["component"].alias("largest"))
-    apart = grouped.join(parts.filter("parts > 1"), F.col("bucket") == F.col("_bucket")).select("bucket", "id", "component", "largest")
-    apart = materialize(spark, apart, f"{folder}/apart")
-    loose = apart.filter("component <> largest").select(F.col("bucket").alias("_bucket"), F.col("id").alias("_id"), F.col("component").alias("_component"))
-    across = apart.join(loose, (F.col("bucket") == F.col("_bucket")) & (F.col("component") != F.col("_component")))
-    across = across.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
-    untried = across.join(tried.select(F.col("a").alias("_a"), F.col("b").alias("_b")), (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left_anti")
-    more = materialize(spark, linked_pairs(untried, sketches, least), f"{folder}/more")
+    parts = parts.agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("count").alias("size"), F.max(F.struct("count", "component"))["component"].alias("largest")
+    )
+    apart = grouped.join(parts.filter("parts > 1"), F.col("bucket") == F.col("_bucket")).select(
+        "bucket", "id", "component", "size", (F.col("component") != F.col("largest")).alias("loose")
+    )
+    more = materialize(spark, links_across(apart, sketches, least), f"{folder}/more")
     groups = connected_components(spark, links.union(more), f"{folder}/classes")
 
     classes = copies.join(groups, F.col("first") == F.col("node"), "left")
