@@ -38,7 +38,7 @@ def text_features(text: Column) -> list[Column]:
         per_word(r"[^\p{L}\p{N}\s]{2,}(?!\S)"),  # words that end in several marks
         per_word(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)"),  # marks that stand alone
         per_word(r"\p{Lu}{2,}"),
-        per_word(r"(?<!\S)(\S+)\s+\1(?!\S)"),  # words said twice running
+        per_word(r"(?<!\S)(\S++)\s++\1(?!\S)"),  # words said twice running
         per_word(r"\p{N}+"),
         per_word(r"[^\p{L}\p{N}\s.,;:!?'\"()-]"),
         1 - F.size(F.array_distinct(lines)) / F.size(lines),
