@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,28 +88,13 @@ def enriched_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- marts and reports --------------------------------------------------------------------
 # Marts, reports and build checks all read the same narrow projection of the
-# enriched layer. It is persisted once per session and tables folder, so the
-# dedup shuffle runs once however many of these jobs a session runs. A tables
-# folder is treated as a read-only snapshot; ``release_layers`` drops the copies.
-
-_MART_INPUTS: dict[tuple[str, str], DataFrame] = {}
+# enriched layer. It is computed anew for each job, so a job never shows an
+# older state of the tables; a caller that runs several can persist it.
 
 
 def mart_input(spark: SparkSession, tables: str) -> DataFrame:
-    """The narrow enriched projection of a tables folder, persisted once per session."""
-    key = (spark.sparkContext.applicationId, tables.rstrip("/"))
-    df = _MART_INPUTS.get(key)
-    if df is None:
-        df = layers.mart_input(enriched_requests(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
-        _MART_INPUTS[key] = df
-    return df
-
-
-def release_layers() -> None:
-    """Unpersists every projection kept by ``mart_input``."""
-    for df in _MART_INPUTS.values():
-        df.unpersist()
-    _MART_INPUTS.clear()
+    """The narrow enriched projection of a tables folder."""
+    return layers.mart_input(enriched_requests(spark, tables))
 
 
 def borough_overall(spark: SparkSession, tables: str) -> DataFrame:
@@ -445,19 +429,22 @@ def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, raw_df: DataFrame, job: str, *, enriched_as_table: bool = False):
-    """Builds the warehouse into a fresh catalog database; returns (work folder, database, result)."""
+    """Builds the warehouse into a fresh catalog database; returns (work folder, database, result).
+
+    Raises ``quality.CheckFailed``, which reports the checks, if one of them errs.
+    """
     from requestflow.plans.warehouse import build_warehouse, create_database
     from requestflow.tables import new_work_dir
 
     work = new_work_dir(spark, job)
     database = "rf_" + work.rsplit("-", 1)[-1]
     create_database(spark, database, f"{work}/warehouse")
-    result = build_warehouse(spark, raw_df, database, enriched_as_table=enriched_as_table, fail_on_error=False)
+    result = build_warehouse(spark, raw_df, database, enriched_as_table=enriched_as_table)
     return work, database, result
 
 
 def warehouse_build(spark: SparkSession, tables: str) -> DataFrame:
-    """Builds layers, runs the ten checks and writes the marts unless one errs; returns the check rows."""
+    """Builds layers, runs the ten checks and writes the marts; returns the check rows, or fails if a check errs."""
     _, _, result = _warehouse(spark, raw(spark, tables), "warehouse_build")
     return result.summary
 
@@ -466,9 +453,7 @@ def mart_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     """Builds the warehouse and exports every mart table to one CSV file each."""
     from requestflow.plans.warehouse import export_tables
 
-    work, database, result = _warehouse(spark, raw(spark, tables), "mart_csv_export")
-    if not result.published:
-        return empty_frame(spark, "table_name string, rows long")
+    work, database, _ = _warehouse(spark, raw(spark, tables), "mart_csv_export")
     return export_tables(spark, database, f"{work}/export")
 
 
@@ -476,9 +461,7 @@ def serving_extracts(spark: SparkSession, tables: str) -> DataFrame:
     """Builds the warehouse and serves the five marts under their report names."""
     from requestflow.plans.warehouse import publish_serving_views
 
-    _, database, result = _warehouse(spark, raw(spark, tables), "serving_extracts")
-    if not result.published:
-        return empty_frame(spark, "report_name string, table_name string, rows long")
+    _, database, _ = _warehouse(spark, raw(spark, tables), "serving_extracts")
     return publish_serving_views(spark, database)
 
 

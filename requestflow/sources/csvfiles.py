@@ -27,7 +27,10 @@ TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def _text(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):  # date_format would move zone-less times that the session's zone skips
+        s = c.cast("string")
+        return F.when(F.length(s) <= 19, s).otherwise(F.rpad(s, 26, "0"))
+    if isinstance(dtype, T.TimestampType):
         whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         frac = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
         return F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(frac)

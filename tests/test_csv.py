@@ -62,3 +62,18 @@ def test_roundtrip_of_deduplicated_lake(spark, tables):
     want = jobs.latest_per_key(spark, tables)
     assert back.count() == want.count()
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_times_that_the_session_zone_skips_are_written_as_they_are(spark):
+    from pyspark.sql import functions as F
+
+    from requestflow.sources.csvfiles import csv_lines
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.createDataFrame([("2026-03-08 02:30:00",), ("2026-03-08 02:30:00.5",)], "t string")
+        lines = csv_lines(times.select(F.col("t").cast("timestamp_ntz"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.value for r in lines] == ["2026-03-08 02:30:00", "2026-03-08 02:30:00.500000"]

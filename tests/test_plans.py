@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from requestflow import jobs
 from tests.plan_text import plan_of
 
@@ -30,9 +32,15 @@ def test_mart_shuffles_once_after_the_dedup(spark, small_tables):
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
 
 
-def test_marts_share_one_persisted_dedup(spark, small_tables):
-    plan = plan_of(jobs.monthly_volume(spark, small_tables))
-    assert "InMemoryTableScan" in plan
+def test_marts_follow_rows_added_by_another_process(spark, small_tables, tmp_path):
+    stored = f"{tmp_path}/service_requests.parquet"
+    first = spark.read.parquet(f"{small_tables}/service_requests.parquet")
+    first.write.parquet(stored)
+    before = jobs.latest_per_key(spark, str(tmp_path)).count()
+    assert jobs.monthly_volume(spark, str(tmp_path)).agg({"total_requests": "sum"}).first()[0] == before
+    added = first.limit(5).withColumn("unique_key", F.concat(F.lit("new"), F.monotonically_increasing_id()))
+    added.write.mode("append").parquet(stored)
+    assert jobs.monthly_volume(spark, str(tmp_path)).agg({"total_requests": "sum"}).first()[0] == before + 5
 
 
 def test_profile_scans_read_only_needed_columns(spark, small_tables):
@@ -53,7 +61,6 @@ def test_oldest_n_is_a_top_n_not_a_full_sort(spark, small_tables):
 
 
 def test_mart_median_is_exact(spark):
-    from pyspark.sql import functions as F
 
     from requestflow.operators.marts import measures
 
