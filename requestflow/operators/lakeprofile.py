@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestflow import functions as RF
@@ -59,9 +59,16 @@ def missing_days(raw: DataFrame) -> DataFrame:
     return grid.join(present, "day", "left_anti")
 
 
+def in_folders_between(since, until=None) -> Column:
+    """Month folders that can hold rows created from ``since`` to ``until``, so that Spark lists no others."""
+    label = F.concat(*PARTITION_COLUMNS)
+    inside = label >= f"{since:%Y%m}"
+    return inside if until is None else inside & (label <= f"{until:%Y%m}")
+
+
 def window_filter(raw: DataFrame, since, until) -> DataFrame:
     """Stored rows created inside a load window: (since midnight, until midnight]."""
-    return raw.where(RF.in_load_window("created_date", since, until))
+    return raw.where(in_folders_between(since, until) & RF.in_load_window("created_date", since, until))
 
 
 def oldest_n(raw: DataFrame, since, n: int) -> DataFrame:
@@ -72,4 +79,4 @@ def oldest_n(raw: DataFrame, since, n: int) -> DataFrame:
     """
     order = [F.col("created_date").asc_nulls_first(), F.col("unique_key").asc_nulls_first()]
     order += [F.col(c).asc_nulls_first() for c in raw.columns if c not in ("created_date", "unique_key")]
-    return raw.where(RF.after_midnight_of("created_date", since)).orderBy(*order).limit(n)
+    return raw.where(in_folders_between(since) & RF.after_midnight_of("created_date", since)).orderBy(*order).limit(n)

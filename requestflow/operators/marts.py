@@ -4,46 +4,47 @@ Every mart counts requests (open and invalid ones included) and measures
 response time over valid rows only: sum, mean and exact median. Counting is
 ``count(unique_key)``: after the global dedup a non-null key occurs once, so
 it equals the distinct count without a distinct aggregate. The exact median is
-Spark's ``median`` (an exact percentile that keeps value counts per group, so
-map-side partial aggregation still applies and a hot group is merged from
-per-task counts rather than shipped row by row).
+a percentile over minutes weighted by how often each occurs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestflow import functions as RF
 
 
-def _valid_minutes() -> Column:
-    return F.when(F.col("is_response_time_valid"), F.col("response_time"))
+def measured(enriched: DataFrame, *keys: str, with_sum: bool = True) -> DataFrame:
+    """Per group: total_requests, [total_response_time,] avg_response_time, median_response_time.
 
-
-def measures(with_sum: bool = True) -> list[Column]:
-    """total_requests, [total_response_time,] avg_response_time, median_response_time."""
-    v = _valid_minutes()
-    out = [F.count("unique_key").alias("total_requests")]
+    Counts rows per group and minute first, then weighs the minutes by their
+    counts. The first shuffle is spread over groups and minutes, so a few large
+    groups do not end in a few tasks, and the second carries one row for each
+    distinct minute of a group.
+    """
+    minutes = F.when(F.col("is_response_time_valid"), F.col("response_time"))
+    counted = enriched.groupBy(*keys, minutes.alias("_minutes")).agg(
+        F.count("unique_key").alias("_requests"), F.count(F.lit(1)).alias("_rows")
+    )
+    timed = F.when(F.col("_minutes").isNotNull(), F.col("_rows"))
+    total = F.sum(F.col("_minutes") * F.col("_rows"))
+    out = [F.sum("_requests").cast("long").alias("total_requests")]
     if with_sum:
-        out.append(F.sum(v).cast("long").alias("total_response_time"))
-    out.append(F.avg(v).alias("avg_response_time"))
-    out.append(F.median(v).cast("double").alias("median_response_time"))
-    return out
+        out.append(total.cast("long").alias("total_response_time"))
+    out.append((total.cast("double") / F.sum(timed)).alias("avg_response_time"))
+    out.append(F.percentile("_minutes", 0.5, F.col("_rows")).cast("double").alias("median_response_time"))
+    return counted.groupBy(*keys).agg(*out)
 
 
 def borough_overall(enriched: DataFrame) -> DataFrame:
     """Count, mean and exact median per known borough ('Unspecified' and null dropped)."""
-    return (
-        enriched.where(RF.is_known_borough("borough"))
-        .groupBy("borough")
-        .agg(*measures(with_sum=False))
-    )
+    return measured(enriched.where(RF.is_known_borough("borough")), "borough", with_sum=False)
 
 
 def borough_summary(enriched: DataFrame) -> DataFrame:
     """All measures per (borough, complaint_type); unspecified and null boroughs kept."""
-    return enriched.groupBy("borough", "complaint_type").agg(*measures())
+    return measured(enriched, "borough", "complaint_type")
 
 
 def community_board_summary(enriched: DataFrame, excluded: tuple[str, ...] | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def community_board_summary(enriched: DataFrame, excluded: tuple[str, ...] | Non
         if excluded is None
         else RF.is_residential_district("community_board", excluded)
     )
-    return enriched.where(keep).groupBy("community_board").agg(*measures())
+    return measured(enriched.where(keep), "community_board")
 
 
 def monthly_volume(enriched: DataFrame) -> DataFrame:
@@ -67,11 +68,7 @@ def monthly_volume(enriched: DataFrame) -> DataFrame:
     it afterwards, so the shuffle carries one date key. Rows with no creation
     time form groups whose four month columns are null; empty months get no row.
     """
-    grouped = (
-        enriched.withColumn("period", RF.month_start("created_date"))
-        .groupBy("period", "complaint_type")
-        .agg(*measures())
-    )
+    grouped = measured(enriched.withColumn("period", RF.month_start("created_date")), "period", "complaint_type")
     return grouped.select(
         RF.month_name("period").alias("month_name"),
         F.month("period").cast("long").alias("month_number"),
@@ -87,7 +84,7 @@ def monthly_volume(enriched: DataFrame) -> DataFrame:
 
 def weekday_daypart(enriched: DataFrame) -> DataFrame:
     """All measures per (day part, weekday, complaint_type); there is no hour column."""
-    return enriched.groupBy("time_of_day", "day_of_week", "complaint_type").agg(*measures())
+    return measured(enriched, "time_of_day", "day_of_week", "complaint_type")
 
 
 # Warehouse table name -> builder, in build order.
@@ -102,4 +99,4 @@ MART_BUILDERS = {
 
 def agency_summary(enriched: DataFrame) -> DataFrame:
     """All measures per responding agency (null is a group): which agency resolves fastest."""
-    return enriched.groupBy("agency").agg(*measures())
+    return measured(enriched, "agency")

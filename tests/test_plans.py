@@ -22,13 +22,14 @@ def test_dedup_reduces_before_the_shuffle(spark, small_tables):
     assert exchanges(plan) == 1
 
 
-def test_mart_shuffles_once_after_the_dedup(spark, small_tables):
+def test_marts_count_minutes_before_they_group(spark, small_tables):
     from requestflow.operators import layers, marts
 
     enriched = layers.mart_input(layers.enriched_from_raw(jobs.raw(spark, small_tables)))
     for name in ("borough_overall", "borough_summary", "monthly_volume", "weekday_daypart", "community_board_summary"):
         plan = plan_of(getattr(marts, name)(enriched))
-        assert exchanges(plan) == 2, name
+        assert exchanges(plan) == 3, name
+        assert re.search(r"Exchange hashpartitioning\([^)]*, _groupingexpression#", plan), name
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
 
 
@@ -62,13 +63,13 @@ def test_oldest_n_is_a_top_n_not_a_full_sort(spark, small_tables):
 
 def test_mart_median_is_exact(spark):
 
-    from requestflow.operators.marts import measures
+    from requestflow.operators.marts import measured
 
     df = spark.createDataFrame(
         [("x", k, rt, True) for k, rt in (("1", 1), ("2", 2), ("3", 4), ("4", 10))],
         "g string, unique_key string, response_time long, is_response_time_valid boolean",
     )
-    row = df.groupBy("g").agg(*measures()).first()
+    row = measured(df, "g").first()
     assert row["median_response_time"] == 3.0
     assert row["total_response_time"] == 17 and row["avg_response_time"] == 4.25
     assert df.agg(F.percentile_approx("response_time", 0.5)).first()[0] == 2
