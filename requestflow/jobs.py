@@ -376,6 +376,21 @@ def incremental_load(spark: SparkSession, tables: str) -> DataFrame:
     return read_raw_lake(spark, lake)
 
 
+def lookback_load(spark: SparkSession, tables: str, lookback_days: int = 3) -> DataFrame:
+    """Applies landed records created after the cursor or up to ``lookback_days`` before it; returns the whole lake.
+
+    Requests that closed after they were first fetched are closed in the lake.
+    """
+    from requestflow import functions as RF
+    from requestflow.plans.load import apply_pages
+
+    start = stored_cursor(spark, tables) - dt.timedelta(days=lookback_days)
+    _, lake, state = work_copy(spark, tables, "lookback_load")
+    recent = RF.after_midnight_of("created_date", start)
+    apply_pages(spark, lake, pages(spark, tables), state, record_filter=recent, keep_cursor=True)
+    return read_raw_lake(spark, lake)
+
+
 def backfill_load(spark: SparkSession, tables: str) -> DataFrame:
     """A new lake from landed pages alone, for requests created after the start date."""
     from requestflow import functions as RF

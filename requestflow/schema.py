@@ -52,6 +52,17 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# When a stored row reached the lake: arrival of its page, offset within the fetch, position in the body, page.
+# Lake files written before these columns existed lack them; their rows count as older than any other.
+LOAD_ORDER_FIELDS = [
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("page_offset", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("page_id", T.LongType()),
+]
+
+LAKE_SCHEMA = T.StructType(RAW_SCHEMA.fields + LOAD_ORDER_FIELDS)
+
 SOURCE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name in SOURCE_COLUMNS])
 
 STAGED_SCHEMA = T.StructType(

@@ -1,16 +1,16 @@
-"""Paged scan of the remote records API as a Spark data source.
-
-The load range is cut into month windows and every window is one input
-partition, so executors page through windows in parallel. Within a window
-pages are requested oldest first, ordered by creation time and key (a total
-order, so offset paging neither skips nor repeats rows), with a page size,
-retries with growing waits and an optional access token. Paging stops at an
-empty or short page, or when the window's share of the record budget is spent.
-
-The record budget is shared by the whole range: each window fetches at most
-``max_records`` rows, and ``scan_records_api`` keeps the oldest
-``max_records`` of the union. Every field is returned as text, as the API
-sends it; absent fields are null.
+"""The remote records API as a Spark data source that yields whole pages.
+
+The caller plans the time windows; each window is one input partition, so
+executors read windows side by side. A window is read by key: every request
+asks for the records that follow the last one received, in order of creation
+time and key. Rows that arrive at the API during a read therefore never shift
+a page, and the last page costs no more than the first. Only an empty page
+ends a window, so an API that caps the page size below the wanted one loses
+nothing.
+
+A page keeps the records as the JSON text received, with the seconds that its
+request took. ``scan_records_api`` turns pages into records;
+``land_api_pages`` stores them for a load.
 """
 
 from __future__ import annotations
@@ -19,160 +19,161 @@ import datetime as dt
 import importlib
 import json
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-# The 18 fields requested from the API, in source order.
-FIELDS = (
-    "unique_key",
-    "created_date",
-    "closed_date",
-    "agency",
-    "agency_name",
-    "complaint_type",
-    "descriptor",
-    "location_type",
-    "incident_zip",
-    "incident_address",
-    "street_name",
-    "borough",
-    "status",
-    "resolution_action_updated_date",
-    "community_board",
-    "open_data_channel_type",
-    "latitude",
-    "longitude",
-)
-API_SCHEMA = ", ".join(f"{f} string" for f in FIELDS) + ", window_start string, window_end string"
-# With option output=pages: one row per fetched page, its records kept as the JSON text received.
-PAGES_SCHEMA = (
-    "window_start string, window_end string, page_offset long, page_limit int, fetched_at string, body string"
+from requestflow.operators.loadstate import month_windows
+from requestflow.schema import SOURCE_COLUMNS
+from requestflow.sources.pages import parse_pages
+from requestflow.tables import ship_package
+
+Window = tuple[dt.datetime, dt.datetime]
+
+PAGE_SCHEMA = (
+    "batch_start timestamp_ntz, batch_end timestamp_ntz, page_offset long, page_limit int, "
+    "fetched_at timestamp, fetch_seconds double, body string, error string"
 )
+# HTTP answers that can change when the same request is sent again.
+PASSING_STATUSES = (408, 425, 429, 500, 502, 503, 504)
 
 
 def http_fetch(endpoint: str, params: dict, headers: dict, timeout: float) -> list[dict]:
-    """GETs one page of records as a list of JSON objects."""
-    url = endpoint + "?" + urllib.parse.urlencode(params)
-    req = urllib.request.Request(url, headers=headers)
-    with urllib.request.urlopen(req, timeout=timeout) as resp:
-        return json.loads(resp.read().decode("utf-8"))
+    """Requests one page of records."""
+    request = urllib.request.Request(f"{endpoint}?{urllib.parse.urlencode(params)}", headers=headers)
+    with urllib.request.urlopen(request, timeout=timeout) as answer:
+        return json.load(answer)
+
 
+def may_pass(error: Exception) -> bool:
+    """Whether a failed request is worth repeating: all but refusals such as 'not found' or 'forbidden'."""
+    return not isinstance(error, urllib.error.HTTPError) or error.code in PASSING_STATUSES
 
-def month_windows(since: dt.datetime, until: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
-    """(start, end) pairs cut at month starts; empty when ``since`` is not before ``until``."""
-    out = []
-    current = since
-    while current < until:
-        nxt = (current.replace(day=1) + dt.timedelta(days=32)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
-        end = min(nxt, until)
-        out.append((current, end))
-        current = end
-    return out
+
+def quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def following(record: dict) -> str:
+    """The filter for records that come after ``record`` in order of creation time and key."""
+    created, key = record.get("created_date"), record.get("unique_key")
+    if created is None or key is None:
+        raise ValueError("a page ends in a record without creation time or key, so the next page cannot be asked for")
+    created, key = quoted(created), quoted(str(key))
+    return f"(created_date > {created} OR (created_date = {created} AND unique_key > {key}))"
 
 
 class WindowPartition(InputPartition):
-    def __init__(self, start: str, end: str):
+    """One window to read: creation times after the midnight of ``start``, up to the midnight of ``end``."""
+
+    def __init__(self, start: dt.datetime, end: dt.datetime):
         super().__init__((start, end))
-        self.start = start
-        self.end = end
+        self.start, self.end = start, end
 
 
 class RecordsApiReader(DataSourceReader):
-    def __init__(self, options: dict, fetcher):
+    def __init__(self, options: dict, fetch: Callable):
+        self.fetch = fetch
         self.endpoint = options.get("endpoint", "")
-        self.since = dt.datetime.fromisoformat(options["since"])
-        self.until = dt.datetime.fromisoformat(options["until"])
-        self.page_size = int(options.get("page_size", 50000))
-        budget = options.get("max_records")
-        self.budget = int(budget) if budget not in (None, "", "None") else None
-        self.retries = int(options.get("retries", 3))
-        self.backoff = float(options.get("backoff_seconds", 5))
+        self.windows = [tuple(map(dt.datetime.fromisoformat, w)) for w in json.loads(options["windows"])]
+        self.page_size = int(options.get("page_size", 50_000))
+        self.max_records = int(options["max_records"]) if "max_records" in options else None
+        self.waits = [float(w) for w in options.get("retry_waits", "5,10").split(",") if w]
         self.timeout = float(options.get("timeout_seconds", 60))
+        self.keep_failures = options.get("keep_failures", "false") == "true"
         token = options.get("app_token")
         self.headers = {options.get("token_header", "X-App-Token"): token} if token else {}
-        self.fetcher = fetcher
-        self.pages = options.get("output", "records") == "pages"
 
-    def partitions(self):
-        return [
-            WindowPartition(s.isoformat(), e.isoformat()) for s, e in month_windows(self.since, self.until)
-        ]
+    def partitions(self) -> list[WindowPartition]:
+        return [WindowPartition(*window) for window in self.windows]
 
-    def _page(self, lo: str, hi: str, offset: int, limit: int) -> list[dict]:
+    def ask(self, where: str, limit: int) -> list[dict]:
+        """One page; a failure that may pass is tried again after each of the waits."""
         params = {
-            "$select": ",".join(FIELDS),
-            "$where": f"created_date > '{lo}' AND created_date <= '{hi}'",
+            "$select": ",".join(SOURCE_COLUMNS),
+            "$where": where,
             "$order": "created_date,unique_key",
             "$limit": limit,
-            "$offset": offset,
         }
-        for attempt in range(1, self.retries + 1):
+        waits = iter(self.waits)
+        while True:
             try:
-                return self.fetcher(self.endpoint, params, self.headers, self.timeout)
-            except Exception:
-                if attempt == self.retries:
+                return self.fetch(self.endpoint, params, self.headers, self.timeout)
+            except Exception as error:
+                wait = next(waits, None) if may_pass(error) else None
+                if wait is None:
                     raise
-                time.sleep(self.backoff * attempt)
-        return []
-
-    def read(self, partition: WindowPartition):
-        # Window bounds are cut to midnight: lower excluded, upper included.
-        lo = dt.datetime.fromisoformat(partition.start).date().isoformat() + "T00:00:00"
-        hi = dt.datetime.fromisoformat(partition.end).date().isoformat() + "T00:00:00"
-        offset, taken = 0, 0
-        while True:
-            limit = self.page_size if self.budget is None else min(self.page_size, self.budget - taken)
-            if limit <= 0:
-                return
-            page = self._page(lo, hi, offset, limit)
-            if self.pages:
-                arrived = dt.datetime.now(dt.timezone.utc).isoformat()
-                yield (partition.start, partition.end, offset, limit, arrived, json.dumps(page))
-            if not page:
-                return
-            if self.pages:
-                offset += len(page)
-                taken += len(page)
-                if len(page) < limit:
-                    return
-                continue
-            for rec in page:
-                yield tuple(None if rec.get(f) is None else str(rec.get(f)) for f in FIELDS) + (
-                    partition.start,
-                    partition.end,
-                )
-            offset += len(page)
-            taken += len(page)
-            if len(page) < limit:
-                return
+            time.sleep(wait)
+
+    def read(self, partition: WindowPartition) -> Iterator[tuple]:
+        lower, upper = (quoted(f"{t:%Y-%m-%d}T00:00:00") for t in (partition.start, partition.end))
+        within, after = f"created_date <= {upper}", f"created_date > {lower}"
+        received, records = 0, None
+        while records != [] and received != self.max_records:
+            limit = self.page_size if self.max_records is None else min(self.page_size, self.max_records - received)
+            began, records, error = time.monotonic(), [], None
+            try:
+                records = self.ask(f"{within} AND {after}", limit)
+                after = following(records[-1]) if records else after
+            except Exception as failure:
+                if not self.keep_failures:
+                    raise
+                records, error = [], f"{type(failure).__name__}: {failure}"
+            now, seconds = dt.datetime.now(dt.timezone.utc), time.monotonic() - began
+            body = json.dumps(records, ensure_ascii=False)
+            yield (partition.start, partition.end, received, limit, now, seconds, body, error)
+            received += len(records)
 
 
 class RecordsApiDataSource(DataSource):
-    """``spark.read.format("records_api")``; options: endpoint, since, until, page_size,
-    max_records, app_token, token_header, retries, backoff_seconds, timeout_seconds and
-    fetcher ('module:function' taking (endpoint, params, headers, timeout))."""
+    """``spark.read.format("records_api")``: one row per page.
+
+    Options: ``windows`` (JSON list of [start, end] in ISO form), ``endpoint``,
+    ``page_size``, ``max_records`` (per window), ``app_token``,
+    ``token_header``, ``retry_waits`` (seconds before each repeat, with commas),
+    ``timeout_seconds``, ``keep_failures`` ('true': a failed window ends in a
+    row with ``error`` instead of failing the job) and ``fetcher``
+    ('module:function' taking endpoint, params, headers and timeout).
+    """
 
     @classmethod
     def name(cls) -> str:
         return "records_api"
 
     def schema(self) -> str:
-        return PAGES_SCHEMA if self.options.get("output") == "pages" else API_SCHEMA
+        return PAGE_SCHEMA
 
-    def page_fetcher(self):
-        spec = self.options.get("fetcher")
-        if not spec:
+    def page_fetcher(self) -> Callable:
+        if "fetcher" not in self.options:
             return http_fetch
-        module, _, attr = spec.partition(":")
-        return getattr(importlib.import_module(module), attr)
+        module, function = self.options["fetcher"].split(":")
+        return getattr(importlib.import_module(module), function)
 
-    def reader(self, schema):
+    def reader(self, schema) -> RecordsApiReader:
         return RecordsApiReader(dict(self.options), self.page_fetcher())
 
 
+def plan_windows(spark: SparkSession, since: dt.datetime, until: dt.datetime) -> list[Window]:
+    """The month windows of a load range in time order: one short row per calendar month."""
+    rows = month_windows(spark, since, until).orderBy("window_no").collect()
+    return [(r["window_start"], r["window_end"]) for r in rows]
+
+
+def api_pages(spark: SparkSession, windows: list[Window], source: type[RecordsApiDataSource], **options) -> DataFrame:
+    """The pages of some windows, read when the result is."""
+    ship_package(spark)
+    spark.dataSource.register(source)
+    given = {name: str(value) for name, value in options.items() if value is not None}
+    cut = json.dumps([[start.isoformat(), end.isoformat()] for start, end in windows])
+    return spark.read.format(source.name()).options(windows=cut, **given).load()
+
+
 def scan_records_api(
     spark: SparkSession,
     since: dt.datetime,
@@ -183,81 +184,46 @@ def scan_records_api(
     lookback_days: int = 0,
     **options,
 ) -> DataFrame:
-    """Records created in (since, until], cut to midnight, one partition per month window.
+    """Records created in (since, until], both cut to midnight: the source fields as text and the window.
 
-    With ``max_records`` the result is the oldest ``max_records`` rows of the
-    whole range (by creation time, then key). ``lookback_days`` moves the start
-    back, so requests closed after they were last fetched are read again; the
-    keyed upsert absorbs the overlap.
+    ``max_records`` keeps the oldest so many of the whole range, by creation
+    time, then key. ``lookback_days`` moves the start back, to read requests
+    again that may have closed since.
     """
-    since = since - dt.timedelta(days=lookback_days)
-    from pyspark.sql import functions as F
-
-    from requestflow.tables import ship_package
-
-    ship_package(spark)
-    spark.dataSource.register(source)
-    reader = spark.read.format(source.name()).option("since", since.isoformat()).option("until", until.isoformat())
-    if max_records is not None:
-        reader = reader.option("max_records", str(max_records))
-    for k, v in options.items():
-        if v is not None:
-            reader = reader.option(k, str(v))
-    df = reader.load()
-    if max_records is not None:
-        df = df.orderBy(F.col("created_date").asc_nulls_first(), F.col("unique_key").asc_nulls_first()).limit(
-            max_records
-        )
-    return df
+    windows = plan_windows(spark, since - dt.timedelta(days=lookback_days), until)
+    pages = api_pages(spark, windows, source, max_records=max_records, **options)
+    numbered = pages.withColumns({"page_id": F.lit(0), "fetch_id": F.lit(0)})
+    records = parse_pages(numbered).select(
+        *SOURCE_COLUMNS, F.col("batch_start").alias("window_start"), F.col("batch_end").alias("window_end")
+    )
+    if max_records is None:
+        return records
+    return records.orderBy("created_date", "unique_key").limit(max_records)
 
 
 def land_api_pages(
     spark: SparkSession,
-    since: dt.datetime,
-    until: dt.datetime,
+    windows: list[Window],
     landing: str,
     *,
     source: type[RecordsApiDataSource] = RecordsApiDataSource,
     **options,
 ) -> DataFrame:
-    """Fetches (since, until] page by page and lands the pages under ``landing/run=<id>``.
+    """Reads some windows and stores their pages in a new folder under ``landing``.
 
-    Returns this run's pages in the landed-page layout. Page and fetch ids
-    are hashes of (run, window, offset), so a retried task lands the same ids;
-    ``fetched_at`` is each page's arrival time; the final empty or short page
-    of a window is landed too, so an empty window is audited as an empty fetch.
-    The pages are fetched once, by the write; the result is read back from it.
+    The result is read back from that folder, so the API is asked once. Page
+    and fetch ids are hashes of the folder, the window and the offset: a task
+    that runs again lands the same ids. The empty page that ends a window is
+    kept, so a window without records is known to have been read. A window
+    that failed has a last page with ``error`` filled.
     """
-    import uuid
-
-    from pyspark.sql import functions as F
-
-    from requestflow.tables import ship_package
-
-    ship_package(spark)
-    spark.dataSource.register(source)
     run = uuid.uuid4().hex
-    reader = (
-        spark.read.format(source.name())
-        .option("since", since.isoformat())
-        .option("until", until.isoformat())
-        .option("output", "pages")
-    )
-    for k, v in options.items():
-        if v is not None:
-            reader = reader.option(k, str(v))
-    raw = reader.load()
-    pages = raw.select(
-        F.abs(F.xxhash64(F.lit(run), "window_start", "page_offset")).alias("page_id"),
-        F.abs(F.xxhash64(F.lit(run), "window_start")).alias("fetch_id"),
+    pages = api_pages(spark, windows, source, keep_failures="true", **options).select(
+        F.abs(F.xxhash64(F.lit(run), "batch_start", "page_offset", F.col("body") == "[]")).alias("page_id"),
+        F.abs(F.xxhash64(F.lit(run), "batch_start")).alias("fetch_id"),
         F.lit(0).alias("slice_no"),
-        F.col("window_start").cast("timestamp_ntz").alias("batch_start"),
-        F.col("window_end").cast("timestamp_ntz").alias("batch_end"),
-        "page_offset",
-        "page_limit",
-        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
-        "body",
+        "*",
     )
-    target = f"{landing.rstrip('/')}/run={run}"
-    pages.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(pages.schema).parquet(target)
+    folder = f"{landing.rstrip('/')}/run={run}"
+    pages.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(pages.schema).parquet(folder)

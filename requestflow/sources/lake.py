@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.schema import PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from requestflow.schema import LAKE_SCHEMA, LOAD_ORDER_FIELDS, PARTITION_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 
 
 def read_raw_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -23,8 +23,13 @@ def read_raw_lake(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
+def read_lake_with_order(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows with the columns that say when each was loaded, for merging newer rows into them."""
+    return spark.read.schema(LAKE_SCHEMA).parquet(path)
+
+
 def write_months(df: DataFrame, path: str, *, new_lake: bool = False) -> None:
-    """Writes raw rows into their month folders.
+    """Writes raw rows into their month folders, with their load order where they have one.
 
     By default only the months present in ``df`` are replaced (dynamic
     partition overwrite); other months are left untouched. ``new_lake`` starts
@@ -33,7 +38,8 @@ def write_months(df: DataFrame, path: str, *, new_lake: bool = False) -> None:
     tasks and merge small ones, so files stay near the advisory size instead
     of one task per month.
     """
-    writer = df.select(*RAW_COLUMNS).hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
+    order = [f.name for f in LOAD_ORDER_FIELDS if f.name in df.columns]
+    writer = df.select(*RAW_COLUMNS, *order).hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
     if new_lake:
         writer.mode("errorifexists").parquet(path)
     else:

@@ -19,8 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from requestflow.plans.load import replace_months, stored_months
+from requestflow.plans.loadstate_store import LoadState
 from requestflow.schema import PARTITION_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
-from requestflow.sources.lake import write_months
+from requestflow.sources.lake import month_counts
+from requestflow.tables import materialize, new_work_dir, remove_own_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,16 +78,24 @@ def read_legacy_months(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*RAW_COLUMNS)
 
 
-def import_legacy_lake(spark: SparkSession, root: str, lake_path: str) -> int:
-    """Writes the old loader's months into the lake (replacing those months); returns rows imported."""
+def import_legacy_lake(spark: SparkSession, root: str, lake_path: str, state: LoadState) -> int:
+    """Adds the old loader's months to the lake; returns the rows read.
+
+    Rows whose key a month of the lake already holds are left out, so stored
+    requests stay as they are and a second import changes nothing.
+    """
     previous = spark.conf.get(_NANOS_AS_LONG, "false")
     spark.conf.set(_NANOS_AS_LONG, "true")
     try:
-        rows = read_legacy_months(spark, root)
-        from pyspark.sql import Observation
-
-        obs = Observation("legacy_rows")
-        write_months(rows.observe(obs, F.count(F.lit(1)).alias("n")), lake_path)
+        folder = new_work_dir(spark, "old-months")
+        rows = materialize(spark, read_legacy_months(spark, root), folder)
     finally:
         spark.conf.set(_NANOS_AS_LONG, previous)
-    return int(obs.get["n"])
+    counts = month_counts(rows).collect()
+    stored = stored_months(spark, lake_path, [(r["created_year"], r["created_month"]) for r in counts])
+    place = (*PARTITION_COLUMNS, "unique_key")
+    held = stored.select(*[F.col(c).alias(f"_{c}") for c in place]).distinct()
+    new = rows.join(held, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place], "left_anti")
+    replace_months(spark, lake_path, stored.unionByName(new, allowMissingColumns=True), state)
+    remove_own_folder(spark, folder)
+    return sum(r["rows"] for r in counts)

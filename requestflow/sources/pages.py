@@ -2,7 +2,9 @@
 
 Parsing is Spark's JSON reader against a fixed all-text record schema:
 fields are matched by exact name, a field absent from an object (or from the
-whole page) is null, and fields outside the 18 are dropped. Each record keeps
+whole page) is null, and fields outside the 18 are dropped. An element that is
+not an object gives a record whose fields are all null, which validation sets
+aside; the page's other records stay. Each record keeps
 its position in the body, so that together with the page's arrival time and
 offset it has a total load order: later is newer.
 """
@@ -13,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from requestflow.schema import RECORD_SCHEMA, SOURCE_COLUMNS
+from requestflow.schema import LOAD_ORDER_FIELDS, RECORD_SCHEMA, SOURCE_COLUMNS
 
 PAGE_FIELDS = ("page_id", "fetch_id", "fetched_at", "page_offset")
 
-# Load order of records: arrival of the page, offset within the fetch, position in the body.
-LOAD_ORDER = ("fetched_at", "page_offset", "position", "page_id")
+LOAD_ORDER = tuple(f.name for f in LOAD_ORDER_FIELDS)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -28,7 +29,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     bounds (``batch_start``, ``batch_end``) and ``slice_no`` are carried for
     grouping records into window fetches.
     """
-    body = F.from_json(F.col("body"), T.ArrayType(RECORD_SCHEMA))
+    records = F.from_json("body", T.ArrayType(RECORD_SCHEMA))
+    # One element that is no object makes the whole array null; only such pages are read element by element.
+    elements = F.from_json("body", T.ArrayType(T.StringType()))
+    body = F.coalesce(records, F.transform(elements, lambda e: F.from_json(e, RECORD_SCHEMA)))
     extra = [c for c in ("batch_start", "batch_end", "slice_no") if c in pages.columns]
     exploded = pages.select(*PAGE_FIELDS, *extra, F.posexplode(body).alias("position", "rec"))
     return exploded.select(

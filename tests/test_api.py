@@ -24,19 +24,19 @@ RECORDS = [
 ]
 
 
-def serve(params, fail_first=0, _attempts={}):
+def serve(params, fail_first=0, fail_from=None, _attempts={}):
     import re
 
-    key = (params["$where"], params["$offset"])
-    _attempts[key] = _attempts.get(key, 0) + 1
-    if _attempts[key] <= fail_first:
+    where = params["$where"]
+    _attempts[where] = _attempts.get(where, 0) + 1
+    hi = re.search(r"created_date <= '([^']*)'", where).group(1)
+    if _attempts[where] <= fail_first or (fail_from and hi > fail_from):
         raise ConnectionError("made-up transient failure")
-    m = re.match(r"created_date > '([^']*)' AND created_date <= '([^']*)'", params["$where"])
-    lo, hi = dt.datetime.fromisoformat(m.group(1)), dt.datetime.fromisoformat(m.group(2))
-    rows = [r for r in RECORDS if lo < dt.datetime.fromisoformat(r["created_date"]) <= hi]
-    rows.sort(key=lambda r: (r["created_date"], r["unique_key"]))
-    off, lim = int(params["$offset"]), int(params["$limit"])
-    return rows[off : off + lim]
+    lo = re.search(r"created_date > '([^']*)'", where).group(1)
+    key = re.search(r"unique_key > '([^']*)'", where)
+    rows = sorted((r["created_date"], r["unique_key"], r) for r in RECORDS if r["created_date"][:19] <= hi)
+    after = (lo, key.group(1)) if key else (lo + ".999", "")
+    return [r for created, k, r in rows if (created, k) > after][: min(int(params["$limit"]), 6)]
 
 
 class FakeApi(RecordsApiDataSource):
@@ -46,36 +46,37 @@ class FakeApi(RecordsApiDataSource):
 
     def page_fetcher(self):
         fail_first = int(self.options.get("fail_first", 0))
-        return lambda endpoint, params, headers, timeout: serve(params, fail_first)
+        fail_from = self.options.get("fail_from")
+        return lambda endpoint, params, headers, timeout: serve(params, fail_first, fail_from)
 
 
 def test_scan_reads_every_record_once(spark):
-    df = scan_records_api(spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=4, backoff_seconds=0)
+    df = scan_records_api(spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=4, retry_waits="0,0")
     keys = sorted(r["unique_key"] for r in df.collect())
     assert keys == sorted(r["unique_key"] for r in RECORDS)
 
 
-def test_page_size_multiple_ends_on_empty_page(spark):
-    df = scan_records_api(spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=5, backoff_seconds=0)
+def test_pages_shorter_than_asked_for_lose_nothing(spark):
+    df = scan_records_api(spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=50, retry_waits="0,0")
     assert df.count() == 25
 
 
 def test_windows_split_at_month_start(spark):
     df = scan_records_api(spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=100)
     windows = {(r["window_start"], r["window_end"]) for r in df.collect()}
-    assert windows == {("2024-01-28T00:00:00", "2024-02-01T00:00:00"), ("2024-02-01T00:00:00", "2024-03-01T00:00:00")}
+    assert windows == {(T(2024, 1, 28), T(2024, 2, 1)), (T(2024, 2, 1), T(2024, 3, 1))}
 
 
 def test_retries_then_success_loads_once(spark):
     df = scan_records_api(
-        spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=10, backoff_seconds=0, fail_first=2
+        spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=10, retry_waits="0,0", fail_first=2
     )
     assert df.count() == 25 and df.select("unique_key").distinct().count() == 25
 
 
 def test_three_failures_fail_the_scan(spark):
     df = scan_records_api(
-        spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=10, backoff_seconds=0, fail_first=3
+        spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=10, retry_waits="0,0", fail_first=3
     )
     with pytest.raises(Exception, match="made-up transient failure"):
         df.collect()
@@ -83,7 +84,7 @@ def test_three_failures_fail_the_scan(spark):
 
 def test_budget_keeps_the_oldest(spark):
     df = scan_records_api(
-        spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=3, max_records=7, backoff_seconds=0
+        spark, T(2024, 1, 28), T(2024, 3, 1), source=FakeApi, page_size=3, max_records=7, retry_waits="0,0"
     )
     got = [r["unique_key"] for r in df.collect()]
     assert got == [str(1000 + i) for i in range(7)]
@@ -112,7 +113,7 @@ def test_load_from_api_end_to_end(spark, scratch):
     with pytest.raises(ValueError):
         load_from_api(spark, lake, state, landing, T(2024, 3, 1), source=FakeApi, page_size=10)
     report = load_from_api(
-        spark, lake, state, landing, T(2024, 3, 1), since=dt.date(2024, 1, 28), source=FakeApi, page_size=10, backoff_seconds=0
+        spark, lake, state, landing, T(2024, 3, 1), since=dt.date(2024, 1, 28), source=FakeApi, page_size=10, retry_waits="0,0"
     )
     rows = read_raw_lake(spark, lake).collect()
     assert sorted(r["unique_key"] for r in rows) == sorted(r["unique_key"] for r in RECORDS)
@@ -136,3 +137,36 @@ def test_load_from_api_with_empty_range_does_nothing(spark, scratch):
     import os
 
     assert not os.path.exists(f"{scratch}/lake") and not os.path.exists(f"{scratch}/landing")
+
+
+def test_capped_load_leaves_the_rest_to_the_next(spark, scratch):
+    from requestflow.plans.load import load_from_api
+    from requestflow.plans.loadstate_store import LoadState
+    from requestflow.sources.lake import read_raw_lake
+
+    state, lake = LoadState(f"{scratch}/state"), f"{scratch}/lake"
+    given = dict(source=FakeApi, page_size=4)
+    first = load_from_api(
+        spark, lake, state, f"{scratch}/landing", T(2024, 3, 1), since=T(2024, 1, 28), max_records=14, **given
+    )
+    assert sum(f.records for f in first.applied) == 14 == read_raw_lake(spark, lake).count()
+    assert first.cursor == dt.date(2024, 2, 1)
+    load_from_api(spark, lake, state, f"{scratch}/landing", T(2024, 3, 1), **given)
+    assert {r["unique_key"] for r in read_raw_lake(spark, lake).collect()} == {r["unique_key"] for r in RECORDS}
+
+
+def test_failed_window_keeps_the_earlier_ones(spark, scratch):
+    from requestflow.plans.load import FetchFailed, load_from_api
+    from requestflow.plans.loadstate_store import LoadState
+    from requestflow.sources.lake import read_raw_lake
+
+    state, lake = LoadState(f"{scratch}/state"), f"{scratch}/lake"
+    given = dict(source=FakeApi, retry_waits="0")
+    with pytest.raises(FetchFailed, match="made-up transient failure"):
+        load_from_api(
+            spark, lake, state, f"{scratch}/landing", T(2024, 3, 1), since=T(2024, 1, 28), fail_from="2024-02-15", **given
+        )
+    assert read_raw_lake(spark, lake).count() == 12 and state.cursor(spark) == dt.date(2024, 1, 31)
+    assert sorted(r["status"] for r in state.read_audit(spark).collect()) == ["failed", "success"]
+    load_from_api(spark, lake, state, f"{scratch}/landing", T(2024, 3, 1), **given)
+    assert read_raw_lake(spark, lake).count() == 25

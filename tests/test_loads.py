@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from requestflow import jobs
 from requestflow.plans.load import apply_pages
 from requestflow.plans.loadstate_store import LoadState
 from requestflow.schema import RAW_COLUMNS, RAW_SCHEMA
@@ -142,7 +143,6 @@ def test_empty_window_is_audited_and_leaves_cursor(spark, scratch):
 
 
 def test_split_loads_equal_one_load(spark, lake, scratch, tables):
-    from requestflow import jobs
 
     pages = jobs.pages(spark, tables)
     one = f"{scratch}/one"
@@ -160,7 +160,6 @@ def test_split_loads_equal_one_load(spark, lake, scratch, tables):
 
 
 def test_failed_window_then_restart(spark, scratch, tables):
-    from requestflow import jobs
 
     pages = jobs.pages(spark, tables)
     straight, broken = f"{scratch}/straight", f"{scratch}/broken"
@@ -241,3 +240,56 @@ def test_new_lake_refuses_an_existing_path(spark, lake):
 
     with pytest.raises(AnalysisException):
         write_months(read_raw_lake(spark, lake), lake, new_lake=True)
+
+
+def test_an_element_that_is_no_object_is_set_aside_alone(spark, scratch):
+    lake, state = f"{scratch}/lake", LoadState(f"{scratch}/state")
+    records = [rec("a", "2024-05-02T10:00:00.000"), 5, rec("b", "2024-05-03T10:00:00.000")]  # made-up broken page
+    pages = pages_frame(spark, [(T(2024, 5, 1), T(2024, 6, 1), T(2024, 6, 1, 9, tzinfo=UTC), [records])])
+    report = apply_pages(spark, lake, pages, state)
+    assert [r[0] for r in lake_rows(spark, lake)] == ["a", "b"]
+    assert report.quarantined == 1 and report.applied[0].records == 3
+
+
+def test_older_pages_applied_later_do_not_undo_newer_ones(spark, scratch):
+    lake, state = f"{scratch}/lake", LoadState(f"{scratch}/state")
+    for day, status in ((9, "Closed"), (8, "Open")):
+        record = rec("a", "2024-05-02T10:00:00.000") | {"status": status}
+        pages = pages_frame(spark, [(T(2024, 5, 1), T(2024, 6, 1), T(2024, 6, day, tzinfo=UTC), [[record]])])
+        apply_pages(spark, lake, pages.withColumn("page_id", F.lit(day).cast("long")), state)
+    assert [r[2] for r in lake_rows(spark, lake)] == ["Closed"]
+
+
+def test_a_stopped_month_replacement_is_finished(spark, scratch, monkeypatch):
+    from requestflow.plans import load
+
+    lake, state = f"{scratch}/lake", LoadState(f"{scratch}/state")
+    stored_lake(spark, lake, [("old", T(2024, 5, 3), None, "Open")])
+    pages = pages_frame(
+        spark, [(T(2024, 5, 1), T(2024, 6, 1), T(2024, 6, 1, 9, tzinfo=UTC), [[rec("new", "2024-05-02T10:00:00.000")]])]
+    )
+
+    def stop_after_delete(rows, path):
+        write_months(rows.withColumn("unique_key", F.lit("half")).limit(1), path)
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "write_months", stop_after_delete)
+        with pytest.raises(RuntimeError):
+            apply_pages(spark, lake, pages, state)
+    apply_pages(spark, lake, pages, state)
+    assert [r[0] for r in lake_rows(spark, lake)] == ["new", "old"]
+
+
+def test_lookback_closes_recent_requests_only(spark, scratch):
+    """Cursor 10 May, three days back: records created after the midnight of 7 May count."""
+    stored = [("old", T(2024, 5, 7), None, "Open"), ("recent", T(2024, 5, 7, 1), None, "Open")]
+    stored_lake(spark, f"{scratch}/service_requests.parquet", stored)
+    closed = [rec(key, created.isoformat()) | {"status": "Closed"} for key, created, _, _ in stored]
+    pages = pages_frame(spark, [(T(2024, 5, 1), T(2024, 6, 1), T(2024, 6, 1, 9, tzinfo=UTC), [closed])])
+    pages.write.parquet(f"{scratch}/request_pages.parquet")
+    LoadState(f"{scratch}/saved").save_cursor(spark, dt.date(2024, 5, 10))
+    LoadState(f"{scratch}/saved").read_checkpoints(spark).write.parquet(f"{scratch}/load_checkpoints.parquet")
+    LoadState(f"{scratch}/saved").read_audit(spark).write.parquet(f"{scratch}/ingest_audit.parquet")
+    lake = jobs.lookback_load(spark, str(scratch))
+    assert sorted((r["unique_key"], r["status"]) for r in lake.collect()) == [("old", "Open"), ("recent", "Closed")]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from requestflow.functions import in_load_window
 from requestflow.operators import loadstate
-from requestflow.sources.api import month_windows as api_month_windows
+from requestflow.sources.api import plan_windows
 
 T = dt.datetime
 
@@ -28,8 +28,8 @@ def test_window_ending_on_month_start(spark):
     assert [(r["window_start"], r["window_end"]) for r in rows] == [(T(2024, 1, 1), T(2024, 2, 1))]
 
 
-def test_api_windows_agree(spark):
-    assert api_month_windows(T(2024, 1, 15), T(2024, 3, 10, 9)) == [
+def test_api_windows_in_time_order(spark):
+    assert plan_windows(spark, T(2024, 1, 15), T(2024, 3, 10, 9)) == [
         (T(2024, 1, 15), T(2024, 2, 1)),
         (T(2024, 2, 1), T(2024, 3, 1)),
         (T(2024, 3, 1), T(2024, 3, 10, 9)),
