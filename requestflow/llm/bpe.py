@@ -30,6 +30,8 @@ from requestflow.llm.batches import list_column, map_batches, slices, texts
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Remembered pieces are dropped beyond this number, to bound a worker's memory.
 REMEMBERED = 250_000
+#: Fragments of up to this many characters are merged by scanning.
+SHORT = 50
 
 
 class _Memory(dict):
@@ -110,6 +112,8 @@ class FragmentEncoder:
         parts: list[str | None] = list(text)
         if last:
             parts[-1] += self.end
+        if len(parts) <= SHORT:
+            return self._merge_short(parts)
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
         heap = [(r, i, p) for i, p in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(p)) is not None]
@@ -130,6 +134,20 @@ class FragmentEncoder:
                         heapq.heappush(heap, (r, a, near))
         return tuple(self.ids[p] for p in parts if p is not None)
 
+    def _merge_short(self, parts: list[str]) -> tuple[int, ...]:
+        """The same by scanning all pairs for each merge, which is quicker than a heap while they are few."""
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) != never:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        return tuple([self.ids[p] for p in parts])
+
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> FragmentEncoder:
