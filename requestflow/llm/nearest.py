@@ -10,11 +10,16 @@ Centres, the number of lists to visit and a first threshold for every query
 come from a bounded sample (``SAMPLE`` rows). All rows are indexed. The number
 of visits is the smallest that finds ``RECALL`` of the neighbours within the
 sample, so widely spread vectors get more visits than clustered ones.
+
+Only vectors of one length are compared. The commonest length and all others
+with more rows than a sample have an index of their own; the few rows of any
+other length are compared with each other directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,20 +82,51 @@ def best(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray
         yield ids[at][order], score[order]
 
 
+def pairs(own: np.ndarray, found) -> pa.Table:
+    """What ``best`` found for the queries with the ids ``own``, one row for each pair."""
+    out = {"query_id": [], "id": [], "score": []}
+    for me, (ids, score) in zip(own, found):
+        out["query_id"] += [me] * len(ids)
+        out["id"] += ids.tolist()
+        out["score"] += score.tolist()
+    return pa.table(out, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
+
+
 def nearest_neighbours(spark: SparkSession, rows: DataFrame, is_query: str, k: int = 20) -> DataFrame:
-    """The ``k`` rows with the largest inner product for every query, among all other rows.
+    """The ``k`` rows with the largest inner product for every query, among all other rows of its vector's length.
 
     ``rows`` has ``id`` (an integer) and ``vector``; ``is_query`` is a SQL
     condition on ``id``. Returns ``query_id``, ``rank`` from 1, ``id`` and
     ``score``, the exact product in double precision; ties go to the smaller
     id. Queries get all other rows if these are fewer than ``k``. Vectors that
-    are null, all zero, of another length than the longest or hold null or
-    non-finite numbers take no part. Of rows with the same id, none is found
-    for a query of that id.
+    are null, all zero or hold null or non-finite numbers take no part. Of rows
+    with the same id, none is found for a query of that id.
     """
     usable = rows.select("id", "vector").filter(takes_part(F.col("vector")))
-    length = usable.agg(F.max(F.size("vector"))).first()[0]
-    usable = usable.filter(F.size("vector") == F.lit(length or 0))
+    length = F.size("vector")
+    lengths = usable.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "length").collect()
+    indexed = [row["length"] for i, row in enumerate(lengths) if i == 0 or row["n"] > SAMPLE] or [0]
+    found = [indexed_pairs(usable.filter(length == n), is_query, k) for n in indexed]
+    if len(lengths) > len(indexed):
+        found.append(direct_pairs(usable.filter(~length.isin(indexed)), is_query, k))
+    both = reduce(DataFrame.union, found).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def direct_pairs(usable: DataFrame, is_query: str, k: int) -> DataFrame:
+    """Candidates for the ``k`` best of every query, from all rows of its length; no length has more than ``SAMPLE``."""
+
+    def search(group: pa.Table) -> pa.Table:
+        asks, ids, x = group["asks"].to_numpy(), group["id"].to_numpy(), matrix(group["vector"])
+        return pairs(ids[asks], best(x[asks], x, ids, ids[asks], np.ones((asks.sum(), len(x)), bool), k))
+
+    rows = usable.select("id", "vector", F.coalesce(F.expr(is_query), F.lit(False)).alias("asks"), F.size("vector").alias("length"))
+    return rows.groupBy("length").applyInArrow(search, "query_id bigint, id bigint, score double")
+
+
+def indexed_pairs(usable: DataFrame, is_query: str, k: int) -> DataFrame:
+    """Candidates for the ``k`` best of every query, from vectors of one length."""
     sample_ids, sample = sample_matrix(usable, SAMPLE)
     if not len(sample):
         sample = np.ones((1, 1))
@@ -116,7 +152,7 @@ def nearest_neighbours(spark: SparkSession, rows: DataFrame, is_query: str, k: i
                 columns += [list_column([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.float64()))]
                 yield pa.RecordBatch.from_arrays([b.column("id"), b.column("vector"), *columns], ["id", "vector", "floor", "lists", "ids", "scores"])
 
-    kind = rows.schema["vector"].dataType.simpleString()
+    kind = usable.schema["vector"].dataType.simpleString()
     placed = map_batches(usable, assign, f"id bigint, vector {kind}, list int")
     queries = map_batches(
         usable.filter(is_query), start, f"id bigint, vector {kind}, floor double, lists array<int>, ids array<bigint>, scores array<double>"
@@ -148,18 +184,11 @@ def nearest_neighbours(spark: SparkSession, rows: DataFrame, is_query: str, k: i
     def search(group: pa.Table) -> pa.Table:
         asks = group["floor"].is_valid().to_numpy()
         ids, x = group["id"].to_numpy(), matrix(group["vector"])
-        out = {"query_id": [], "id": [], "score": []}
-        if asks.any() and not asks.all():
-            floor = group["floor"].to_numpy()[asks]
-            alive = scan(x[asks], x[~asks], rotation, floor)
-            for me, (found, score) in zip(ids[asks], best(x[asks], x[~asks], ids[~asks], ids[asks], alive, k)):
-                out["query_id"] += [me] * len(found)
-                out["id"] += found.tolist()
-                out["score"] += score.tolist()
-        return pa.table(out, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
+        if not asks.any() or asks.all():
+            return pairs(ids[:0], ())
+        alive = scan(x[asks], x[~asks], rotation, group["floor"].to_numpy()[asks])
+        return pairs(ids[asks], best(x[asks], x[~asks], ids[~asks], ids[asks], alive, k))
 
     found = candidates.union(asked).groupBy("list", "part", "turn").applyInArrow(search, "query_id bigint, id bigint, score double")
     first = queries.select(F.col("id").alias("query_id"), F.explode(F.arrays_zip("ids", "scores")).alias("s")).select("query_id", "s.ids", "s.scores")
-    both = found.union(first).groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return found.union(first)

@@ -4,7 +4,8 @@ The vectors are rotated so that their leading dimensions carry most of the
 variance. Tiles of vectors are compared pairwise: products over the leading
 dimensions come first, and what the rest can add at most is the product of the
 remaining lengths. A pair whose bound stays below the threshold is given up
-there. Every pair of vectors meets in exactly one tile, so no link is missed.
+there. Every pair of vectors with equally many components meets in exactly one
+tile, so no link is missed.
 """
 
 from __future__ import annotations
@@ -73,26 +74,29 @@ def near_duplicate_vectors(spark: SparkSession, rows: DataFrame, folder: str, le
 
     ``rows`` has ``id`` (an integer) and ``vector``. Returns for every row its
     ``id``, ``n_links`` (other vectors linked to it) and ``component`` (the
-    smallest id that links lead to, its own if none). Vectors that are null,
-    all zero, of another length than the longest or hold null or non-finite
-    numbers link with nothing. Rows with the same id share one result.
+    smallest id that links lead to, its own if none). Vectors link only with
+    others of as many components; those that are null, all zero or hold null or
+    non-finite numbers link with nothing. Rows with the same id share one result.
     """
     usable = rows.select("id", "vector").filter(takes_part(F.col("vector")))
-    length, count = usable.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
-    usable = usable.filter(F.size("vector") == F.lit(length or 0))
-    _, sample = sample_matrix(usable, SAMPLE)
-    axes = principal_axes(unit_rows(sample)) if len(sample) else np.eye(1)
-    blocks = max(1, -(-count // BLOCK))
-    block = F.pmod(F.xxhash64("id", "vector", F.lit(4)), F.lit(blocks)).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    tiles = usable.select("id", "vector", block.alias("block"), other)
+    length = F.size("vector")
+    lengths = usable.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "length").collect()
+    axes, blocks = {}, F.lit(1)
+    for i, (size, count) in enumerate(lengths):
+        if i == 0 or count > BLOCK:  # the few rows of other lengths are compared along the axes they have
+            axes[size] = principal_axes(unit_rows(sample_matrix(usable.filter(length == size), SAMPLE)[1]))
+            blocks = F.when(length == size, -(-count // BLOCK)).otherwise(blocks)
+    block = F.pmod(F.xxhash64("id", "vector", F.lit(4)), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+    tiles = usable.select("id", "vector", length.alias("length"), block.alias("block"), other)
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
 
     def compare(tile: pa.Table) -> pa.Table:
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         ids, units, at = tile["id"].to_numpy(), unit_rows(matrix(tile["vector"])), tile["block"].to_numpy()
         a, b = at == low, at == high
-        linked = near_pairs(units[a], units[b], axes, least)
+        own_axes = axes.get(units.shape[1])
+        linked = near_pairs(units[a], units[b], np.eye(units.shape[1]) if own_axes is None else own_axes, least)
         if low == high:
             np.fill_diagonal(linked, False)
         root_a, root_b = forest(linked, ids[a], ids[b])
@@ -102,7 +106,7 @@ def near_duplicate_vectors(spark: SparkSession, rows: DataFrame, folder: str, le
         return pa.table({"id": found[some].astype(np.int64), "n": n[some].astype(np.int64), "root": root[some].astype(np.int64)})
 
     ship_package(spark)
-    found = tiles.select("id", "vector", "block", low, high).groupBy("low", "high").applyInArrow(compare, "id bigint, n bigint, root bigint")
+    found = tiles.select("id", "vector", "length", "block", low, high).groupBy("length", "low", "high").applyInArrow(compare, "id bigint, n bigint, root bigint")
     found = materialize(spark, found, f"{folder}/links")
     groups = connected_components(spark, found.select(F.col("id").alias("a"), F.col("root").alias("b")), f"{folder}/groups")
     degree = found.groupBy(F.col("id").alias("_id")).agg(F.sum("n").alias("n_links"))
