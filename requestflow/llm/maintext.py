@@ -4,7 +4,10 @@ Every paragraph earns points for its length and commas, less its share of link
 text, and passes them on to the elements around it, fewer with each level. The
 element with the most points holds the article; its siblings are kept where
 they hold running text too. Menus, notices, adverts, forms, comments and the
-like never earn points and are left out wherever they stand.
+like never earn points and are left out wherever they stand. Names of classes
+and ids mark such parts too, but also wrappers that say what the page has; an
+element that holds the main element, the only article or, where none stands
+elsewhere, most of the paragraph points is therefore not left out for its name.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ LEFT_OUT_NAMES = frozenset(
     "promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Those of them that mark what readers wrote, which may be longer than the article.
+READERS_NAMES = frozenset("comment comments disqus replies respond".split())
 #: An open element that one of these starting tags ends.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"},
@@ -49,14 +54,17 @@ LEVELS = 5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "out", "link", "whole", "points", "chars", "link_chars", "links", "kept")
+    __slots__ = (
+        "tag", "parent", "out", "names", "link", "whole", "points", "chars", "link_chars", "links", "kept", "held", "mains", "articles", "titles"
+    )
 
-    def __init__(self, tag: str, parent: Element | None, out: bool):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, out: bool, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.names = tag, parent, names
         self.out = out or bool(parent and parent.out)
         self.link = tag == "a" or bool(parent and parent.link)
         self.whole = self if tag in WHOLE else parent and parent.whole
         self.points, self.chars, self.link_chars, self.links, self.kept = 0.0, 0, 0, 0, False
+        self.held, self.mains, self.articles, self.titles = 0.0, int(tag == "main"), int(tag == "article"), int(tag == "h1")
 
 
 class PageTree(HTMLParser):
@@ -88,7 +96,9 @@ class PageTree(HTMLParser):
                 self.open.pop()
             self._end(("p",))
         parent = self.open[-1]
-        self.open.append(Element(tag, parent, self._left_out(tag, attrs, parent)))
+        named = dict(attrs)
+        names = frozenset() if tag in INLINE or tag in WHOLE and not parent.whole else self._names(named)
+        self.open.append(Element(tag, parent, self._left_out(tag, named, parent), names))
         self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
@@ -122,27 +132,66 @@ class PageTree(HTMLParser):
                 return
 
     @staticmethod
-    def _left_out(tag: str, attrs: list[tuple[str, str | None]], parent: Element) -> bool:
+    def _left_out(tag: str, named: dict[str, str | None], parent: Element) -> bool:
         if tag in LEFT_OUT or tag == "header" and not parent.whole:
             return True
         if tag in WHOLE and not parent.whole or tag in INLINE:
             return False
-        named = dict(attrs)
-        if named.get("role") in LEFT_OUT_ROLES or "hidden" in named:
-            return True
+        return named.get("role") in LEFT_OUT_ROLES or "hidden" in named
+
+    @staticmethod
+    def _names(named: dict[str, str | None]) -> frozenset[str]:
+        """Words of class and id that speak for leaving the element out."""
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
-        return not LEFT_OUT_NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+        return LEFT_OUT_NAMES.intersection(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+
+
+def paragraph_points(at: Element, text: str, linked: int) -> float:
+    share = min(1.0, linked / len(text))
+    return 0.0 if at.tag in HEADINGS else (len(text) / 100 + text.count(",") + text.count("，")) * (1 - share)
+
+
+def leave_out_by_name(elements: list[Element]) -> None:
+    """Leaves out elements for their names, but not those that the article stands in.
+
+    ``held`` has their own paragraph points. An element is judged within the
+    article or main element around it, or else within the page. What readers
+    wrote counts for nothing there, and never holds the page's title.
+    """
+    for e in reversed(elements[1:]):  # children come after their parents
+        e.parent.mains, e.parent.titles = e.parent.mains + e.mains, e.parent.titles + e.titles
+        if not e.names & READERS_NAMES:
+            e.parent.held, e.parent.articles = e.parent.held + e.held, e.parent.articles + e.articles
+    for e in elements[1:]:
+        if e.names and not (e.out or e.parent.out):
+            around = e.parent.whole or elements[0]
+            articles = around.articles - (around.tag == "article")
+            if e.names & READERS_NAMES:
+                wraps = e.mains > 0 or e.titles > 0 or not around.held
+                if wraps:  # what it holds was not counted
+                    around.held, around.articles = around.held + e.held, around.articles + e.articles
+            elif e.mains:
+                wraps = True
+            elif around.mains > (around.tag == "main"):
+                wraps = False
+            else:
+                wraps = e.articles == articles and (articles == 1 or e.held > around.held / 2)
+            e.out = not wraps
+        e.out |= e.parent.out
 
 
 def main_text(html: str) -> str:
     """The article of a page, one line for each block; empty if the page has no text outside menus and the like."""
     page = PageTree(html)
     blocks = [(at, text, linked) for at, parts, linked in page.blocks if (text := " ".join("".join(parts).split()))]
+    for at, text, linked in blocks:
+        at.held += paragraph_points(at, text, linked)
+    leave_out_by_name(page.elements)
+    blocks = [block for block in blocks if not block[0].out]
     if not blocks:
         return ""
     for at, text, linked in blocks:
-        share = min(1.0, linked / len(text))
-        points = 0.0 if at.tag in HEADINGS else (len(text) / 100 + text.count(",") + text.count("，")) * (1 - share)
+        points = paragraph_points(at, text, linked)
         holder = at.parent if at.tag in PARAGRAPHS and at.parent else at
         holder.chars, holder.link_chars = holder.chars + len(text), holder.link_chars + linked
         holder.links += bool(linked)
