@@ -49,25 +49,26 @@ def source_targets(sources: DataFrame, max_copies: float) -> DataFrame:
 
 
 def mix_sources(
-    spark: SparkSession, sizes: DataFrame, folder: str, max_copies: float = 3.0, seed: int = 11, offsets: int = 16
+    spark: SparkSession, sizes: DataFrame, folder: str, max_copies: float = 3.0, seed: int = 11, offsets: int = 16, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """How often the mix takes each document.
 
     ``sizes`` has (``doc_id``, ``source``, ``size``). Sources weigh 1, 2, 3 and
     so on in turn, in code-point order with null last. Returns these columns
-    with ``source_size``, ``target`` and ``copies``. A source without words
+    with ``source_size``, ``target`` and ``copies``, and after them the columns
+    of ``sizes`` that ``keep`` names. A source without words
     has the target 0; its documents are taken 0 times. Equal rows count one by
     one. The same input and seed give the same mix. Intermediate tables go to
     ``folder``, which must not exist.
     """
-    sizes = materialize(spark, sizes.select("doc_id", "source", "size"), f"{folder}/sizes")
+    sizes = materialize(spark, sizes.select("doc_id", "source", "size", *keep), f"{folder}/sizes")
     totals = materialize(spark, sizes.groupBy("source").agg(F.sum("size").alias("source_size")), f"{folder}/totals")
     weighed = with_positions(spark, totals, [], [F.asc_nulls_last("source")], f"{folder}/order")
     weighed = weighed.select("source", "source_size", (F.col("position") % 3 + 1).alias("weight"))
     targets = source_targets(weighed, max_copies).withColumnRenamed("source", "_source")
 
     placed = with_positions(
-        spark, sizes, ["source"], [F.desc("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")], f"{folder}/placed"
+        spark, sizes, ["source"], [F.desc("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), *map(F.col, keep)], f"{folder}/placed"
     )
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     rated = placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_rate", rate)
@@ -84,15 +85,18 @@ def mix_sources(
     nearest = rated.groupBy("_source").agg(F.array_min(F.array(*misses))["offset"].alias("_offset"))
     nearest = nearest.withColumnRenamed("_source", "_drawn")
     return rated.join(nearest, F.col("source").eqNullSafe(F.col("_drawn"))).select(
-        "doc_id", "source", "size", "source_size", "target", copies(F.col("_offset")).alias("copies")
+        "doc_id", "source", "size", "source_size", "target", copies(F.col("_offset")).alias("copies"), *keep
     )
 
 
-def repeat_by_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of the mix, each as many times as ``mix`` takes it, with the columns of ``docs``."""
-    taken = mix.filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+def repeat_by_copies(docs: DataFrame, mix: DataFrame, key: str) -> DataFrame:
+    """The documents of the mix, each as many times as ``mix`` takes it, with the columns of ``docs``.
+
+    Both have the column ``key``, which must be unique and not null.
+    """
+    taken = mix.filter("copies > 0").select(F.col(key).alias("_key"), F.col("copies").alias("_copies"))
     return (
-        docs.join(taken, F.col("doc_id") == F.col("_id"))
+        docs.join(taken, F.col(key) == F.col("_key"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
         .select(*docs.columns)
     )
