@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.llm import bpe, maintext, mixture, nearest, pii, quality, sharding, text_neardup, toxicity, vector_neardup
+from requestflow.llm import (
+    bpe, centroids, maintext, mixture, nearest, pii, quality, sharding, text_neardup, toxicity, url_filter, vector_neardup, word_runs,
+)
 from requestflow.tables import new_work_dir, read_table
 
 
@@ -133,3 +136,41 @@ def personal_data(spark: SparkSession, tables_folder: str) -> DataFrame:
 
     counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(fitting), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: how many, the one with the most periods, and digests of all.
+
+    ``collapsed_sha256`` is the digest of the text with each run cut down to its
+    first period. Ties of the greatest run go to the earliest, then to the shortest period.
+    """
+    found = word_runs.find_word_runs(docs)
+    better = F.expr(
+        "aggregate(runs, cast(null as struct<start:bigint,length:bigint,period:bigint>), (best, r) -> "
+        "if(best is null or r.length * best.period > best.length * r.period, r, best))"
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("best")
+    return found.withColumn("best", better).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        best["start"].alias("start"),
+        best["length"].alias("length"),
+        best["period"].alias("period"),
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, tables_folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with its squared distance and the sums of these."""
+    found = centroids.cluster_vectors(spark, _vectors(spark, tables_folder), new_work_dir(spark, "clusters"))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def judged_pages(spark: SparkSession, tables_folder: str, labelled: DataFrame, rules: Sequence[url_filter.Rule]) -> DataFrame:
+    """Whether the URL of every page is allowed or blocked, by rules or by a model trained from ``labelled`` URLs."""
+    pages = read_table(spark, tables_folder, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, rules, url_filter.train_url_model(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
