@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from requestflow.functions.literals import empty_frame, local_rows, ntz_lit
 
-from requestflow.operators import approx, incoming, lakeprofile, layers, loadstate, marts, quality, reports
-from requestflow.operators import validation
+from requestflow.operators import approx, history, incoming, lakeprofile, layers, loadstate, marts, quality, reports
+from requestflow.operators import response_analysis, seasons, validation
 from requestflow.sources.lake import read_raw_lake
 from requestflow.sources.pages import page_records as _page_records
 from requestflow.sources.pages import parse_pages
@@ -153,6 +153,21 @@ def zip_profile(spark: SparkSession, tables: str) -> DataFrame:
     return profile(mart_input(spark, tables))
 
 
+def area_response_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Which boroughs and districts are slower than the city, whatever complaints they get."""
+    return response_analysis.area_response_comparison(mart_input(spark, tables))
+
+
+def response_time_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of the variation of response times each property of a request explains."""
+    return response_analysis.response_time_drivers(mart_input(spark, tables))
+
+
+def volume_trend_and_season(spark: SparkSession, tables: str) -> DataFrame:
+    """Trend and yearly cycle of the request volume per complaint type."""
+    return seasons.volume_trend_and_season(monthly_volume(spark, tables))
+
+
 def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct borough labels and all requests, from the borough by complaint type mart."""
     return reports.headline_totals(borough_summary(spark, tables))
@@ -337,6 +352,11 @@ def closure_catchup(spark: SparkSession, tables: str) -> DataFrame:
     return incoming.closure_catchup(raw(spark, tables), page_records(spark, tables))
 
 
+def request_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every state a request was seen in, stored or landed, with the time it was first and last current."""
+    return history.request_history(latest_per_key(spark, tables), page_records(spark, tables))
+
+
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Keys first landed after the cursor passed their creation day, never stored."""
     return incoming.late_arrivals(raw(spark, tables), page_records(spark, tables), stored_cursor(spark, tables))
