@@ -19,7 +19,7 @@ from requestflow.functions.literals import empty_frame, local_rows, ntz_lit
 
 from requestflow.operators import approx, history, incoming, lakeprofile, layers, loadstate, marts, quality, reports
 from requestflow.operators import response_analysis, seasons, validation
-from requestflow.sources.lake import read_raw_lake
+from requestflow.sources.lake import read_lake_over, read_raw_lake
 from requestflow.sources.pages import page_records as _page_records
 from requestflow.sources.pages import parse_pages
 from requestflow.tables import read_table
@@ -33,6 +33,7 @@ OLDEST_SINCE = dt.date(2026, 1, 1)
 OLDEST_N = 1000
 LOAD_UNTIL = dt.datetime(2026, 8, 5, 9, 0)
 BACKFILL_SINCE = dt.date(2026, 6, 1)
+CAPPED_LOAD = 5000
 
 
 # ---- inputs -------------------------------------------------------------------------------
@@ -40,7 +41,7 @@ BACKFILL_SINCE = dt.date(2026, 6, 1)
 
 def raw(spark: SparkSession, tables: str) -> DataFrame:
     """The stored raw lake of a tables folder, read with the fixed raw schema."""
-    return read_raw_lake(spark, f"{tables.rstrip('/')}/service_requests.parquet")
+    return read_raw_lake(spark, raw_path(tables))
 
 
 def pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -363,37 +364,52 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # ---- loads --------------------------------------------------------------------------------
-# The tables folder is read-only: loads run on a copy of the stored lake and of
-# the load state, made in a fresh folder under the shared checkpoint folder.
+# The tables folder is read-only: loads keep the months they change in a fresh
+# folder under the shared checkpoint folder, beside a copy of the load state.
 # Against a live lake, call ``requestflow.plans.load.apply_pages`` on it directly.
 
 
-def work_copy(spark: SparkSession, tables: str, job: str, *, with_lake: bool = True, with_state: bool = True):
-    """A fresh work folder with a month-partitioned copy of the stored lake and of the load state.
+def raw_path(tables: str) -> str:
+    """Where a tables folder keeps the stored raw lake."""
+    return f"{tables.rstrip('/')}/service_requests.parquet"
 
-    Returns (work folder, lake path, load state).
+
+def work_area(spark: SparkSession, tables: str, job: str, *, with_state: bool = True):
+    """A fresh work folder with a place for changed months and a copy of the load state.
+
+    Returns (work folder, path of the changed months, load state).
     """
     from requestflow.plans.loadstate_store import LoadState
-    from requestflow.sources.lake import write_months
     from requestflow.tables import new_work_dir
 
     work = new_work_dir(spark, job)
-    lake = f"{work}/lake"
-    if with_lake:
-        write_months(raw(spark, tables), lake, new_lake=True)
     state = LoadState(f"{work}/state")
     if with_state:
         state.seed(checkpoints(spark, tables), audit(spark, tables))
-    return work, lake, state
+    return work, f"{work}/lake", state
 
 
 def incremental_load(spark: SparkSession, tables: str) -> DataFrame:
     """Applies all landed pages to the stored lake; returns the whole lake after the merge."""
     from requestflow.plans.load import apply_pages
 
-    _, lake, state = work_copy(spark, tables, "incremental_load")
-    apply_pages(spark, lake, pages(spark, tables), state)
-    return read_raw_lake(spark, lake)
+    _, lake, state = work_area(spark, tables, "incremental_load")
+    apply_pages(spark, lake, pages(spark, tables), state, base=raw_path(tables))
+    return read_lake_over(spark, lake, raw_path(tables))
+
+
+def capped_load(spark: SparkSession, tables: str, max_records: int = CAPPED_LOAD) -> DataFrame:
+    """Loads the oldest ``max_records`` landed records, then in a second run all others; returns the whole lake.
+
+    Equals ``incremental_load`` for any budget: the second run goes on behind
+    the last record of the first, also within a page, a day or a second.
+    """
+    from requestflow.plans.load import apply_pages
+
+    _, lake, state = work_area(spark, tables, "capped_load")
+    for budget in (max_records, None):
+        apply_pages(spark, lake, pages(spark, tables), state, max_records=budget, base=raw_path(tables))
+    return read_lake_over(spark, lake, raw_path(tables))
 
 
 def lookback_load(spark: SparkSession, tables: str, lookback_days: int = 3) -> DataFrame:
@@ -405,10 +421,11 @@ def lookback_load(spark: SparkSession, tables: str, lookback_days: int = 3) -> D
     from requestflow.plans.load import apply_pages
 
     start = stored_cursor(spark, tables) - dt.timedelta(days=lookback_days)
-    _, lake, state = work_copy(spark, tables, "lookback_load")
+    _, lake, state = work_area(spark, tables, "lookback_load")
     recent = RF.after_midnight_of("created_date", start)
-    apply_pages(spark, lake, pages(spark, tables), state, record_filter=recent, keep_cursor=True)
-    return read_raw_lake(spark, lake)
+    base = raw_path(tables)
+    apply_pages(spark, lake, pages(spark, tables), state, record_filter=recent, keep_cursor=True, base=base)
+    return read_lake_over(spark, lake, base)
 
 
 def backfill_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -416,7 +433,7 @@ def backfill_load(spark: SparkSession, tables: str) -> DataFrame:
     from requestflow import functions as RF
     from requestflow.plans.load import apply_pages
 
-    _, lake, state = work_copy(spark, tables, "backfill_load", with_lake=False, with_state=False)
+    _, lake, state = work_area(spark, tables, "backfill_load", with_state=False)
     apply_pages(
         spark, lake, pages(spark, tables), state, record_filter=RF.after_midnight_of("created_date", BACKFILL_SINCE)
     )
@@ -428,7 +445,7 @@ def partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
     from requestflow.plans.load import apply_pages
     from requestflow.sources.lake import month_counts
 
-    _, lake, state = work_copy(spark, tables, "partitioned_write", with_lake=False, with_state=False)
+    _, lake, state = work_area(spark, tables, "partitioned_write", with_state=False)
     report = apply_pages(spark, lake, pages(spark, tables), state)
     if not report.months:
         return empty_frame(spark, "created_year string, created_month string, rows long")
@@ -438,11 +455,10 @@ def partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
 def partition_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merges landed records into the stored months they touch; returns only those months."""
     from requestflow.plans.load import apply_pages
-    from requestflow.sources.lake import in_months
 
-    _, lake, state = work_copy(spark, tables, "partition_upsert")
-    report = apply_pages(spark, lake, pages(spark, tables), state)
-    return read_raw_lake(spark, lake).where(in_months(report.months))
+    _, lake, state = work_area(spark, tables, "partition_upsert")
+    report = apply_pages(spark, lake, pages(spark, tables), state, base=raw_path(tables))
+    return read_raw_lake(spark, lake) if report.months else raw(spark, tables).limit(0)
 
 
 def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -453,7 +469,7 @@ def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
     """
     from requestflow.plans.loadstate_store import AUDIT_SCHEMA
 
-    _, _, state = work_copy(spark, tables, "batch_audit", with_lake=False)
+    _, _, state = work_area(spark, tables, "batch_audit")
     rows = [tuple(r) for r in loadstate.batch_audit(pages(spark, tables)).collect()]
     new = local_rows(spark, rows, AUDIT_SCHEMA)
     state.append_audit(new)
@@ -530,12 +546,12 @@ def touched_month_refresh(spark: SparkSession, tables: str) -> DataFrame:
         write_monthly_mart,
     )
 
-    work, lake, state = work_copy(spark, tables, "touched_month_refresh")
-    mart_path = f"{work}/mart_time_monthly_volume"
-    write_monthly_mart(monthly_volume(spark, tables), mart_path, only_present_months=False)
-    report = apply_pages(spark, lake, pages(spark, tables), state)
-    refreshed = monthly_volume_for_months(read_raw_lake(spark, lake), report.months)
-    write_monthly_mart(refreshed, mart_path, only_present_months=True)
+    work, lake, state = work_area(spark, tables, "touched_month_refresh")
+    mart_path, base = f"{work}/mart_time_monthly_volume", raw_path(tables)
+    write_monthly_mart(monthly_volume(spark, tables), mart_path)
+    report = apply_pages(spark, lake, pages(spark, tables), state, base=base)
+    refreshed = monthly_volume_for_months(read_lake_over(spark, lake, base), report.months)
+    write_monthly_mart(refreshed, mart_path, replaced=report.months)
     periods = [F.lit(f"{y}-{m}-01").cast("date") for y, m in report.months]
     return read_monthly_mart(spark, mart_path).where(F.col("period").isin(*periods))
 
@@ -550,11 +566,11 @@ def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     from requestflow.plans.warehouse import build_warehouse, create_database, export_tables
     from requestflow.tables import new_work_dir
 
-    work, lake, state = work_copy(spark, tables, "full_refresh")
-    apply_pages(spark, lake, pages(spark, tables), state)
+    work, lake, state = work_area(spark, tables, "full_refresh")
+    apply_pages(spark, lake, pages(spark, tables), state, base=raw_path(tables))
     database = "rf_" + new_work_dir(spark, "db").rsplit("-", 1)[-1]
     create_database(spark, database, f"{work}/warehouse")
-    build_warehouse(spark, read_raw_lake(spark, lake), database, work_dir=f"{work}/build")
+    build_warehouse(spark, read_lake_over(spark, lake, raw_path(tables)), database, work_dir=f"{work}/build")
     return export_tables(spark, database, f"{work}/export")
 
 
@@ -562,8 +578,9 @@ def streaming_load(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the landed pages into a copy of the stored lake; returns the lake."""
     from requestflow.streaming.pages_stream import stream_pages_into_lake
 
-    work, lake, state = work_copy(spark, tables, "streaming_load")
+    work, lake, state = work_area(spark, tables, "streaming_load")
     # A one-name glob: the file source reads folders or patterns, not single files.
     landing = f"{tables.rstrip('/')}/request_pages.parque[t]"
-    stream_pages_into_lake(spark, landing, lake, state, f"{work}/stream_checkpoint", max_files_per_trigger=1)
-    return read_raw_lake(spark, lake)
+    base = raw_path(tables)
+    stream_pages_into_lake(spark, landing, lake, state, f"{work}/stream_checkpoint", max_files_per_trigger=1, base=base)
+    return read_lake_over(spark, lake, base)

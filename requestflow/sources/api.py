@@ -86,6 +86,7 @@ class RecordsApiReader(DataSourceReader):
         self.max_records = int(options["max_records"]) if "max_records" in options else None
         self.waits = [float(w) for w in options.get("retry_waits", "5,10").split(",") if w]
         self.timeout = float(options.get("timeout_seconds", 60))
+        self.behind = json.loads(options["behind"]) if "behind" in options else None
         self.keep_failures = options.get("keep_failures", "false") == "true"
         token = options.get("app_token")
         self.headers = {options.get("token_header", "X-App-Token"): token} if token else {}
@@ -114,6 +115,8 @@ class RecordsApiReader(DataSourceReader):
     def read(self, partition: WindowPartition) -> Iterator[tuple]:
         lower, upper = (quoted(f"{t:%Y-%m-%d}T00:00:00") for t in (partition.start, partition.end))
         within, after = f"created_date <= {upper}", f"created_date > {lower}"
+        if self.behind and self.behind[0] > f"{partition.start:%Y-%m-%d}T00:00:00":
+            after = following(dict(zip(("created_date", "unique_key"), self.behind)))
         received, records = 0, None
         while records != [] and received != self.max_records:
             limit = self.page_size if self.max_records is None else min(self.page_size, self.max_records - received)
@@ -136,7 +139,8 @@ class RecordsApiDataSource(DataSource):
 
     Options: ``windows`` (JSON list of [start, end] in ISO form), ``endpoint``,
     ``page_size``, ``max_records`` (per window), ``app_token``,
-    ``token_header``, ``retry_waits`` (seconds before each repeat, with commas),
+    ``behind`` (JSON list of the creation time and key of a record: leaves out
+    all up to it), ``token_header``, ``retry_waits`` (seconds before each repeat, with commas),
     ``timeout_seconds``, ``keep_failures`` ('true': a failed window ends in a
     row with ``error`` instead of failing the job) and ``fetcher``
     ('module:function' taking endpoint, params, headers and timeout).
@@ -207,9 +211,10 @@ def land_api_pages(
     landing: str,
     *,
     source: type[RecordsApiDataSource] = RecordsApiDataSource,
+    behind: tuple[str, str] | None = None,
     **options,
 ) -> DataFrame:
-    """Reads some windows and stores their pages in a new folder under ``landing``.
+    """Reads some windows, from behind a record where one is given, and stores their pages in a new folder under ``landing``.
 
     The result is read back from that folder, so the API is asked once. Page
     and fetch ids are hashes of the folder, the window and the offset: a task
@@ -218,7 +223,8 @@ def land_api_pages(
     that failed has a last page with ``error`` filled.
     """
     run = uuid.uuid4().hex
-    pages = api_pages(spark, windows, source, keep_failures="true", **options).select(
+    place = None if behind is None else json.dumps(behind)
+    pages = api_pages(spark, windows, source, keep_failures="true", behind=place, **options).select(
         F.abs(F.xxhash64(F.lit(run), "batch_start", "page_offset", F.col("body") == "[]")).alias("page_id"),
         F.abs(F.xxhash64(F.lit(run), "batch_start")).alias("fetch_id"),
         F.lit(0).alias("slice_no"),

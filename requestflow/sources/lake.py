@@ -28,6 +28,25 @@ def read_lake_with_order(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LAKE_SCHEMA).parquet(path)
 
 
+def month_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Year and month labels of the folders that a lake has; none when it does not exist."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{'/'.join(f'{c}=*' for c in PARTITION_COLUMNS)}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    paths = [status.getPath() for status in found]
+    return sorted((p.getParent().getName().split("=")[1], p.getName().split("=")[1]) for p in paths)
+
+
+def read_lake_over(spark: SparkSession, path: str, base: str) -> DataFrame:
+    """The lake at ``path`` with the months that it lacks from the lake at ``base``, 18 source fields and labels.
+
+    A load that must not write to ``base`` keeps the months it changes at
+    ``path``; together they are the whole lake, and no other month is copied.
+    """
+    changed = month_folders(spark, path)
+    others = read_raw_lake(spark, base).where(~in_months(changed))
+    return others.union(read_raw_lake(spark, path)) if changed else others
+
+
 def write_months(df: DataFrame, path: str, *, new_lake: bool = False) -> None:
     """Writes raw rows into their month folders, with their load order where they have one.
 

@@ -27,13 +27,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     ``page_records`` and the record validation both start here. The window
     bounds (``batch_start``, ``batch_end``) and ``slice_no`` are carried for
-    grouping records into window fetches.
+    grouping records into window fetches, and ``taken_to`` for loads that go on
+    within a page.
     """
     records = F.from_json("body", T.ArrayType(RECORD_SCHEMA))
     # One element that is no object makes the whole array null; only such pages are read element by element.
     elements = F.from_json("body", T.ArrayType(T.StringType()))
     body = F.coalesce(records, F.transform(elements, lambda e: F.from_json(e, RECORD_SCHEMA)))
-    extra = [c for c in ("batch_start", "batch_end", "slice_no") if c in pages.columns]
+    extra = [c for c in ("batch_start", "batch_end", "slice_no", "taken_to") if c in pages.columns]
     exploded = pages.select(*PAGE_FIELDS, *extra, F.posexplode(body).alias("position", "rec"))
     return exploded.select(
         *[F.col(f"rec.{c}").alias(c) for c in SOURCE_COLUMNS],

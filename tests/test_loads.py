@@ -9,7 +9,7 @@ from requestflow import jobs
 from requestflow.plans.load import apply_pages
 from requestflow.plans.loadstate_store import LoadState
 from requestflow.schema import RAW_COLUMNS, RAW_SCHEMA
-from requestflow.sources.lake import read_raw_lake, write_months
+from requestflow.sources.lake import month_folders, read_lake_over, read_lake_with_order, read_raw_lake, write_months
 from tests.pages_builder import UTC, pages_frame, rec
 
 T = dt.datetime
@@ -293,3 +293,98 @@ def test_lookback_closes_recent_requests_only(spark, scratch):
     LoadState(f"{scratch}/saved").read_audit(spark).write.parquet(f"{scratch}/ingest_audit.parquet")
     lake = jobs.lookback_load(spark, str(scratch))
     assert sorted((r["unique_key"], r["status"]) for r in lake.collect()) == [("old", "Open"), ("recent", "Closed")]
+
+
+def lake_state(spark, path):
+    """The lake's rows with the load order that later merges go by."""
+    return sorted(map(repr, read_lake_with_order(spark, path).collect()))
+
+
+@pytest.mark.parametrize("budget", [1, 2, 3, 5])
+def test_any_record_budget_makes_headway(spark, scratch, budget):
+    """Seven made-up records, four of them created in the same instant, and one that cannot be stored."""
+    noon = "2024-05-02T12:00:00.000"
+    bodies = [
+        [rec("a", noon), rec("b", noon), rec("late", "2024-05-03T00:00:00.500")],
+        [rec("a", noon, "2024-05-04T12:00:00.000", "Closed"), rec("c", noon), rec("old", "2024-04-30T23:00:00.000"), rec("bad", "soon")],
+    ]
+    pages = pages_frame(spark, [(T(2024, 4, 1), T(2024, 6, 1), T(2024, 6, 1, 9, tzinfo=UTC), bodies)])
+    lake, whole, state = f"{scratch}/lake", f"{scratch}/whole", LoadState(f"{scratch}/state")
+    order = ["old", "a", "b", "a", "c", "late", "bad"]
+    left, taken = len(order), 0
+    while left:
+        report = apply_pages(spark, lake, pages, state, max_records=budget)
+        taken, left = taken + min(budget, left), left - min(budget, left)
+        assert sum(f.records for f in report.applied) == taken - (taken - min(budget, taken) if left else len(order) - sum(f.records for f in report.applied))
+        assert {r[0] for r in lake_rows(spark, lake)} == set(order[:taken]) - {"bad"}
+        if left and order[taken] != "bad":
+            next_created = {"late": dt.date(2024, 5, 2), "old": dt.date(2024, 4, 30)}.get(order[taken], dt.date(2024, 5, 2))
+            assert state.cursor(spark) <= next_created
+    assert apply_pages(spark, lake, pages, state, max_records=budget).applied == []
+    apply_pages(spark, whole, pages, LoadState(f"{scratch}/other"))
+    assert lake_state(spark, lake) == lake_state(spark, whole)
+    assert sum(r["records"] for r in state.read_audit(spark).collect()) == len(order)
+    assert state.read_quarantine(spark).count() == 1
+
+
+def test_pages_landed_between_capped_loads_are_taken_whole(spark, scratch):
+    def landed(page_id, *records):
+        one = pages_frame(spark, [(T(2024, 4, 1), T(2024, 6, 1), T(2024, 6, page_id, tzinfo=UTC), [list(records)])])
+        return one.withColumn("page_id", F.lit(page_id).cast("long"))
+
+    lake, state = f"{scratch}/lake", LoadState(f"{scratch}/state")
+    first = landed(1, rec("a", "2024-05-02T12:00:00.000"), rec("b", "2024-05-03T12:00:00.000"))
+    apply_pages(spark, lake, first, state, max_records=1)
+    apply_pages(spark, lake, first.union(landed(2, rec("older", "2024-05-01T12:00:00.000"))), state)
+    assert [r[0] for r in lake_rows(spark, lake)] == ["a", "b", "older"]
+
+
+@pytest.mark.parametrize("budget", [1, 7, 5000])
+def test_capped_load_equals_one_load(spark, small_tables, budget):
+    whole, capped = jobs.incremental_load(spark, small_tables), jobs.capped_load(spark, small_tables, budget)
+    assert whole.exceptAll(capped).count() == 0 and capped.exceptAll(whole).count() == 0
+
+
+def test_a_crash_before_pages_are_marked_doubles_no_audit_row(spark, lake, scratch, monkeypatch):
+    state = LoadState(f"{scratch}/state")
+    pages = pages_frame(
+        spark,
+        [
+            (T(2024, 1, 1), T(2024, 2, 1), T(2024, 2, 1, 9, tzinfo=UTC), [[rec("a", "2024-01-10T08:00:00.000")]]),
+            (T(2024, 2, 1), T(2024, 3, 1), T(2024, 3, 1, 9, tzinfo=UTC), [[]]),
+        ],
+    )
+
+    def crash(self, rows):
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LoadState, "append_applied", crash)
+        with pytest.raises(RuntimeError):
+            apply_pages(spark, lake, pages, state)
+    apply_pages(spark, lake, pages, state)
+    audit = sorted((r["status"], r["records"]) for r in state.read_audit(spark).collect())
+    assert audit == [("empty", 0), ("failed", 0), ("failed", 0), ("success", 1)]
+
+
+def test_a_base_lake_is_read_and_only_changed_months_are_written(spark, lake, scratch):
+    changed, state = f"{scratch}/changed", LoadState(f"{scratch}/state")
+    pages = pages_frame(
+        spark, [(T(2024, 1, 1), T(2024, 2, 1), T(2024, 2, 1, 9, tzinfo=UTC), [[rec("z", "2024-01-15T00:00:01.000")]])]
+    )
+    before = lake_rows(spark, lake)
+    apply_pages(spark, changed, pages, state, base=lake)
+    assert month_folders(spark, changed) == [("2024", "01")] and lake_rows(spark, lake) == before
+    over = read_lake_over(spark, changed, lake).select("unique_key", "created_date", "status", "created_month")
+    apply_pages(spark, lake, pages, LoadState(f"{scratch}/other"))
+    assert sorted(map(tuple, over.collect())) == lake_rows(spark, lake)
+
+
+def test_a_refreshed_month_without_rows_loses_its_old_ones(spark, scratch):
+    from requestflow.plans.refresh import MONTHLY_SCHEMA, read_monthly_mart, write_monthly_mart
+
+    rows = [("January", 1, 2024, dt.date(2024, 1, 1), "Heat", 3, 4, 2.0, 2.0), ("March", 3, 2024, dt.date(2024, 3, 1), "Heat", 1, 1, 1.0, 1.0)]
+    mart = spark.createDataFrame(rows, MONTHLY_SCHEMA)
+    write_monthly_mart(mart, f"{scratch}/mart")
+    write_monthly_mart(mart.limit(0), f"{scratch}/mart", replaced=[("2024", "01"), ("2024", "02")])
+    assert [r["month_name"] for r in read_monthly_mart(spark, f"{scratch}/mart").collect()] == ["March"]
