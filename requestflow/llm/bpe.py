@@ -3,7 +3,7 @@
 A pair of adjacent bytes that occurs inside no vocabulary token can never be
 merged, so a token boundary certainly lies between them. Words are cut at all
 such pairs, the fragments are encoded on their own, and the ids are joined.
-Fragments are short and repeat often, so most are encoded once per worker.
+Pieces and words repeat often, so most are encoded once per worker.
 
 Works with tokenizer files whose model is a byte-level BPE over split words;
 ids and decoded text are those of the ``tokenizers`` library without added
@@ -15,12 +15,14 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -29,22 +31,31 @@ from requestflow.llm.batches import list_column, map_batches, slices, texts
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Remembered pieces are dropped beyond this number, to bound a worker's memory.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 #: Fragments of up to this many characters are merged by scanning.
 SHORT = 50
+#: Token ids are below 2 ** ID_BITS, so a pair of them, or a rank and an id, fits one number.
+ID_BITS = 24
+ID_MASK = (1 << ID_BITS) - 1
+#: Stands for a pair that is never merged; higher than every rank.
+NEVER = 1 << 62
 
 
 class _Memory(dict):
-    """Results of ``compute`` by key, emptied when full."""
+    """Results of ``compute`` by key. When full, those not asked for lately are dropped."""
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
 
 
@@ -62,20 +73,25 @@ class FragmentEncoder:
             raise ValueError("added tokens must match the text as it is")
         library = Tokenizer.from_str(tokenizer_json)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.end = model["end_of_word_suffix"] or ""
-        self.ids = dict(model["vocab"])
+        self.plain_words = _plain_splitter(spec)
+        end = model["end_of_word_suffix"] or ""
+        vocab = dict(model["vocab"])
+        self.inner = {t: i for t, i in vocab.items() if len(t) == 1}
+        self.last = {t.removesuffix(end): i for t, i in vocab.items() if t.endswith(end) and len(t) == 1 + len(end)}
+        self.merges = {}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {tuple(p): i for i, p in enumerate(pairs)}
+        for rank, (a, b) in enumerate(pairs):
+            self.merges[vocab[a] << ID_BITS | vocab[b]] = rank << ID_BITS | vocab[a + b]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        by_id = {i: t for t, i in chain(self.ids.items(), self.added.items())}
+        by_id = {i: t for t, i in chain(vocab.items(), self.added.items())}
         self.tokens = np.array([by_id.get(i) for i in range(max(by_id) + 1)], object)
-        plain = (t.removesuffix(self.end) for t in self.ids)
+        plain = (t.removesuffix(end) for t in vocab)
         self.joined = {t[i : i + 2] for t in plain for i in range(len(t) - 1)}
         self.pieces = re.compile(f"[^{WHITE_SPACE}]+")
         marks = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
         self.marks = re.compile(f"({marks})") if marks else None
         self.by_piece = _Memory(self._encode_piece)
-        self.by_fragment = _Memory(self._merge)
+        self.by_word = _Memory(self._encode_word)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
@@ -83,70 +99,100 @@ class FragmentEncoder:
         ids = []
         for part in parts:
             if part in self.added:
-                ids.append((self.added[part],))
+                ids.append(_packed([self.added[part]]))
             else:
                 ids.extend(map(self.by_piece.__getitem__, self.pieces.findall(part)))
-        return np.fromiter(chain.from_iterable(ids), np.int32)
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of the ids, joined by a space; ids outside the vocabulary are left out."""
         known = ids[(ids >= 0) & (ids < len(self.tokens))]
         return " ".join([t for t in self.tokens[known] if t is not None])
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+    def _encode_piece(self, piece: str) -> bytes:
         """Normalising and word splitting never look across white space, so a piece stands on its own."""
-        text = self.normalizer.normalize_str(piece) if self.normalizer else piece
-        ids = []
-        for word, _ in self.splitter.pre_tokenize_str(text):
-            start = 0
-            for i in range(1, len(word)):
-                if word[i - 1 : i + 1] not in self.joined:
-                    ids.extend(self.by_fragment[word[start:i], False])
-                    start = i
-            ids.extend(self.by_fragment[word[start:], True])
-        return tuple(ids)
-
-    def _merge(self, fragment: tuple[str, bool]) -> tuple[int, ...]:
-        """Joins the best-ranked pair, leftmost first, until no pair has a rank."""
-        text, last = fragment
-        parts: list[str | None] = list(text)
-        if last:
-            parts[-1] += self.end
+        if self.plain_words and piece.isascii() and piece.isprintable():
+            words = self.plain_words(piece)
+        else:
+            text = self.normalizer.normalize_str(piece) if self.normalizer else piece
+            words = [word for word, _ in self.splitter.pre_tokenize_str(text)]
+        return b"".join(map(self.by_word.__getitem__, words))
+
+    def _encode_word(self, word: str) -> bytes:
+        """Cuts a word where no token can cross and joins the ids of its fragments."""
+        symbols = [*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]]
+        ids, start = [], 0
+        for i in range(1, len(word)):
+            if word[i - 1 : i + 1] not in self.joined:
+                ids += self._merge(symbols[start:i])
+                start = i
+        return _packed(ids + self._merge(symbols[start:]))
+
+    def _merge(self, parts: list[int]) -> list[int]:
+        """Joins the best-ranked pair of ids, leftmost first, until no pair has a rank."""
         if len(parts) <= SHORT:
             return self._merge_short(parts)
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
-        heap = [(r, i, p) for i, p in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(p)) is not None]
+        find = self.merges.get
+        heap = [(m, i, p) for i, p in enumerate(zip(parts, parts[1:])) if (m := find(p[0] << ID_BITS | p[1])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, pair = heapq.heappop(heap)
+            merged, i, pair = heapq.heappop(heap)
             j = after[i]
             if j >= len(parts) or parts[i] != pair[0] or parts[j] != pair[1]:
                 continue  # one of the two has been merged meanwhile
-            parts[i], parts[j] = pair[0] + pair[1], None
+            parts[i], parts[j] = merged & ID_MASK, -1
             after[i] = after[j]
             if after[i] < len(parts):
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < len(parts):
                     near = (parts[a], parts[b])
-                    if (r := self.ranks.get(near)) is not None:
-                        heapq.heappush(heap, (r, a, near))
-        return tuple(self.ids[p] for p in parts if p is not None)
+                    if (m := find(near[0] << ID_BITS | near[1])) is not None:
+                        heapq.heappush(heap, (m, a, near))
+        return [p for p in parts if p >= 0]
 
-    def _merge_short(self, parts: list[str]) -> tuple[int, ...]:
+    def _merge_short(self, parts: list[int]) -> list[int]:
         """The same by scanning all pairs for each merge, which is quicker than a heap while they are few."""
-        rank, never = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) != never:
-            i = ranks.index(best)
-            parts[i] += parts.pop(i + 1)
-            del ranks[i]
+        find = self.merges.get
+        found = [find(a << ID_BITS | b, NEVER) for a, b in zip(parts, parts[1:])]
+        while found and (best := min(found)) != NEVER:
+            i = found.index(best)
+            parts[i] = best & ID_MASK
+            del parts[i + 1], found[i]
             if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), never)
-        return tuple([self.ids[p] for p in parts])
+                found[i - 1] = find(parts[i - 1] << ID_BITS | parts[i], NEVER)
+            if i < len(found):
+                found[i] = find(parts[i] << ID_BITS | parts[i + 1], NEVER)
+        return parts
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as four bytes each, which are joined quickly and take little memory."""
+    return array("i", ids).tobytes()
+
+
+def _plain_splitter(spec: dict) -> Callable[[str], list[str]] | None:
+    """Normalises and splits printable ASCII text as the tokenizer does; None if it has other steps than known here."""
+    steps = [s for part in ("normalizer", "pre_tokenizer") for s in _steps(spec[part])]
+    kinds = [s["type"] for s in steps]
+    if kinds != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]:
+        return None
+    replace, split, to_bytes = steps[1], steps[3], steps[4]
+    if replace["pattern"] != {"Regex": r"\s+"} or (split["behavior"], split["invert"]) != ("Removed", True):
+        return None
+    if "Regex" not in split["pattern"] or to_bytes["add_prefix_space"] or to_bytes["use_regex"]:
+        return None
+    find = regex.compile(split["pattern"]["Regex"]).findall
+    return lambda text: find(text.lower())
+
+
+def _steps(part: dict | None) -> list[dict]:
+    """The single steps of a tokenizer's normaliser or splitter."""
+    if part is None:
+        return []
+    return part.get("normalizers") or part.get("pretokenizers") or [part]
 
 
 @lru_cache(maxsize=2)
