@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from requestflow.functions.literals import empty_frame, local_rows, ntz_lit
 
 from requestflow.operators import approx, history, incoming, lakeprofile, layers, loadstate, marts, quality, reports
-from requestflow.operators import response_analysis, seasons, validation
+from requestflow.operators import daily_volume, open_requests, response_analysis, seasons, validation
 from requestflow.sources.lake import read_lake_over, read_raw_lake
 from requestflow.sources.pages import page_records as _page_records
 from requestflow.sources.pages import parse_pages
@@ -169,6 +169,16 @@ def volume_trend_and_season(spark: SparkSession, tables: str) -> DataFrame:
     return seasons.volume_trend_and_season(monthly_volume(spark, tables))
 
 
+def censored_response_medians(spark: SparkSession, tables: str) -> DataFrame:
+    """Median response time per month and complaint type that counts open requests as lasting at least this long."""
+    return open_requests.censored_response_medians(enriched_requests(spark, tables), audit(spark, tables))
+
+
+def partly_loaded_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests of every day beside the usual number for its weekday, to find days that were loaded in part."""
+    return daily_volume.partly_loaded_days(latest_per_key(spark, tables))
+
+
 def headline_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct borough labels and all requests, from the borough by complaint type mart."""
     return reports.headline_totals(borough_summary(spark, tables))
@@ -461,6 +471,14 @@ def partition_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return read_raw_lake(spark, lake) if report.months else raw(spark, tables).limit(0)
 
 
+def lake_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Leaves one copy of each request in the lake; returns the copies removed, with reasons."""
+    from requestflow.plans.repair import repair_lake
+
+    work, lake, state = work_area(spark, tables, "lake_repair", with_state=False)
+    return repair_lake(spark, lake, f"{work}/removed", state, base=raw_path(tables))
+
+
 def batch_audit(spark: SparkSession, tables: str) -> DataFrame:
     """One audit row per landed window fetch, in fetch order, appended to a copy of the audit table.
 

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from requestflow.operators.daily_volume import partly_loaded_days
 from requestflow.operators.history import request_history
+from requestflow.operators.open_requests import censored_response_medians
 from requestflow.operators.response_analysis import FACTORS, area_response_comparison, response_time_drivers
 from requestflow.operators.seasons import volume_trend_and_season
 
@@ -124,3 +126,33 @@ def test_history_joins_equal_states_and_keeps_returning_ones(spark):
         ("c", 1, None, at[0], at[0], False),
         ("c", 2, "Open", at[0], None, True),
     ]
+
+
+def test_half_loaded_days_are_found_and_holidays_are_not(spark):
+    first = dt.date(2026, 1, 5)
+    per_day = {first + dt.timedelta(days=i): 60 for i in range(70)}
+    half, holiday, lost = (first + dt.timedelta(days=i) for i in (30, 40, 52))
+    per_day |= {half: 30, holiday: 45, lost: 0}
+    rows = [(f"{day} {i}", T.combine(day, dt.time(9))) for day, n in per_day.items() for i in range(n)]
+    rows.append((None, T.combine(first, dt.time(9))))  # counts for no day
+    found = partly_loaded_days(spark.createDataFrame(rows, "unique_key string, created_date timestamp_ntz")).collect()
+    assert {r.day: r.requests for r in found} == per_day
+    assert {r.day for r in found if r.is_partial} == {half, lost}
+    assert {r.expected for r in found} == {60.0}
+    assert partly_loaded_days(spark.createDataFrame([], "unique_key string, created_date timestamp_ntz")).count() == 0
+
+
+def test_open_requests_count_as_lasting_until_last_seen(spark):
+    day, seen = T(2026, 3, 2, 10), dt.datetime(2026, 3, 2, 10, 25, tzinfo=dt.timezone.utc)
+    requests = [("Noise", day, day + dt.timedelta(minutes=m), m, True) for m in (10, 20, 30, 40)]
+    requests += [("Noise", day, None, None, False)] * 2  # followed for 25 minutes
+    requests += [("Noise", day, day - dt.timedelta(days=1), -1440, False)]  # closed before it was created
+    requests += [("Heat", day, None, None, False), ("Late", T(2026, 3, 4), None, None, False)]  # the last was never loaded again
+    enriched = spark.createDataFrame(
+        requests, "complaint_type string, created_date timestamp_ntz, closed_date timestamp_ntz, response_time long, is_response_time_valid boolean"
+    )
+    loads = [(seen, T(2026, 3, 1), T(2026, 3, 3), "success"), (seen + dt.timedelta(days=9), T(2026, 3, 1), T(2026, 3, 9), "failed")]
+    audit = spark.createDataFrame(loads, "run_at timestamp, batch_start timestamp_ntz, batch_end timestamp_ntz, status string")
+    found = {r.complaint_type: tuple(r)[2:] for r in censored_response_medians(enriched, audit).collect()}
+    # Open after 10 minutes: 5/6; after 20: 4/6; after 30, with two left to follow: 2/6.
+    assert found == {"Noise": (4, 2, 30), "Heat": (0, 1, None)}
