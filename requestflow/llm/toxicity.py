@@ -7,10 +7,11 @@ documents are counted, because copies of one toxic document would otherwise
 make all its rare words look toxic. The field learns from these tokens. For
 every word of every text, its forward-backward marginal is the probability of
 being offensive. A document's score weighs the highest of them, their sum and
-the number of words, with weights learned on documents the field has not seen.
+the number of words, with weights learned on the whole texts of documents the
+field has not seen, and corrected for the share of toxic documents among all labels.
 
 The model is fitted on a bounded sample: ``DOCUMENTS`` labelled documents of
-either label, and ``WINDOWS`` runs of ``WINDOW`` words from each.
+either label. The field learns from ``WINDOWS`` runs of ``WINDOW`` words from each.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -76,13 +77,35 @@ class _Scores(dict):
         return value
 
 
-def sample_windows(docs: DataFrame, labels: DataFrame) -> pa.Table:
-    """Rows of ``doc``, ``toxic`` and ``words`` from labelled documents, of either label up to the bounds above."""
+class _Reader:
+    """Gives the marginal of every word of some texts, and where each text's words end."""
+
+    def __init__(self, model: ToxicityModel):
+        self.known, self.pairs = _Scores(model), model.pairs
+
+    def __call__(self, whole: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        words = [WORD.findall(t) for t in whole]
+        ends = np.cumsum([0, *map(len, words)])
+        scores = np.fromiter((self.known[w] for ws in words for w in ws), float, ends[-1])
+        first = np.zeros(ends[-1] + 1, bool)
+        first[ends[:-1]] = True
+        return whole, ends, marginals(scores, first[:-1], self.pairs)
+
+
+def sample_documents(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """Up to ``DOCUMENTS`` documents of either label as ``doc``, ``toxic`` and ``text``, and how many have each label."""
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id", F.lit(3))
     chosen = [known.filter(F.col("toxic") == t).orderBy(order, "doc_id").limit(DOCUMENTS) for t in (0, 1)]
     # of bounded size: DOCUMENTS rows of either label
-    chosen = F.broadcast(chosen[0].union(chosen[1]).withColumnRenamed("doc_id", "_id"))
+    chosen = F.broadcast(chosen[0].union(chosen[1]).select(F.col("doc_id").alias("_id"), "toxic"))
+    rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"))
+    return rows.select(F.xxhash64("doc_id").alias("doc"), "toxic", "text"), (counts.get(0, 0), counts.get(1, 0))
+
+
+def sample_windows(rows: DataFrame) -> pa.Table:
+    """Rows of ``doc``, ``toxic`` and ``words`` from the sampled documents, up to the bounds above."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
@@ -95,15 +118,18 @@ def sample_windows(docs: DataFrame, labels: DataFrame) -> pa.Table:
             kinds = {"doc": pa.int64(), "toxic": pa.int32(), "words": pa.string()}
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds.values())], list(kinds))
 
-    rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"))
-    rows = rows.select(F.xxhash64("doc_id").alias("doc"), "toxic", "text")
     sample = map_batches(rows, run, "doc bigint, toxic int, words string").toArrow()
     return sample.sort_by([("doc", "ascending"), ("words", "ascending")])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fits the field on ``labels`` (``doc_id``, ``toxic``); without toxic rows, nothing counts as offending."""
-    sample = sample_windows(docs, labels)
+    """Fits the field on ``labels`` (``doc_id``, ``toxic``); without toxic rows, nothing counts as offending.
+
+    A third of the documents is kept back for the weights of the document's
+    score, unless there are too few for both labels on either side.
+    """
+    documents, label_counts = sample_documents(docs, labels)
+    sample = sample_windows(documents)
     toxic_row = np.array(sample["toxic"].to_pylist(), np.int64)
     rows = [w.split(" ") for w in sample["words"].to_pylist()]
     words = [w for row in rows for w in row]
@@ -111,7 +137,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel({}, np.zeros((2, 2)), -10.0, Logistic(np.zeros(3), -10.0))
     doc = sample["doc"].to_numpy()
     lengths = np.array([len(r) for r in rows])
-    kept_back = doc % 3 == 0  # for the weights of the document's score
+    kept_back = doc % 3 == 0
+    divided = all(len(np.unique(toxic_row[side])) == 2 for side in (kept_back, ~kept_back))
+    kept_back &= divided
     toxic = np.repeat(toxic_row, lengths)
     first = np.zeros(len(words), bool)
     first[np.r_[0, np.cumsum(lengths)[:-1]]] = True
@@ -153,10 +181,31 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         chosen &= ~kept_back
     kept = {f: float(weights[i]) for f, i in number.items() if i and abs(weights[i]) > 1e-2}
 
-    last = np.r_[np.flatnonzero(np.diff(doc)), len(doc) - 1]
-    measures = document_measures(p, np.cumsum(lengths)[last])
-    unseen = kept_back[last]
-    return ToxicityModel(kept, pair_scores, float(bias), fit_logistic(measures[unseen], toxic_row[last][unseen].astype(float)))
+    model = ToxicityModel(kept, pair_scores, float(bias), Logistic(np.zeros(3), 0.0))
+    return replace(model, whole=_document_weights(documents.filter("doc % 3 = 0") if divided else documents, model, label_counts))
+
+
+def _document_weights(documents: DataFrame, model: ToxicityModel, label_counts: tuple[int, int]) -> Logistic:
+    """Weights of a document's score, learned from whole texts; only their three measures are collected."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _Reader(model)
+        for rows in slices(batches, "text"):
+            _, ends, p = read(texts(rows, "text"))
+            some = np.flatnonzero(np.diff(ends))
+            measures = document_measures(p, ends[some + 1]) if len(some) else np.zeros((0, 3))
+            columns = [rows.column("doc").take(pa.array(some)), rows.column("toxic").take(pa.array(some)), *map(pa.array, measures.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "toxic", "a", "b", "c"])
+
+    found = map_batches(documents, run, "doc bigint, toxic int, a double, b double, c double").toArrow()
+    found = found.sort_by([(c, "ascending") for c in found.column_names])
+    toxic = found["toxic"].to_numpy()
+    whole = fit_logistic(np.column_stack([found[c].to_numpy() for c in "abc"]), toxic.astype(float))
+    clean_n, toxic_n = np.bincount(toxic, minlength=2)
+    if not (clean_n and toxic_n):
+        return whole
+    sampled, real = toxic_n / clean_n, label_counts[1] / label_counts[0]
+    return replace(whole, bias=whole.bias + float(np.log(real / sampled)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,15 +215,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     texts score 0 and have no spans. Every row gives one row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Scores(model)
+        read = _Reader(model)
         for rows in slices(batches, text):
-            whole = texts(rows, text)
-            words = [WORD.findall(t) for t in whole]
-            ends = np.cumsum([0, *map(len, words)])
-            scores = np.fromiter((known[w] for ws in words for w in ws), float, ends[-1])
-            first = np.zeros(ends[-1] + 1, bool)
-            first[ends[:-1]] = True
-            p = marginals(scores, first[:-1], model.pairs)
+            whole, ends, p = read(texts(rows, text))
             total = np.zeros(len(whole))
             some = np.flatnonzero(np.diff(ends))
             if len(some):
