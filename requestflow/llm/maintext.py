@@ -13,6 +13,7 @@ elsewhere, most of the paragraph points is therefore not left out for its name.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +32,8 @@ LEFT_OUT = frozenset(
     "aside button canvas datalist dialog footer form head iframe math menu nav noscript object script select style "
     "svg template textarea title".split()
 )
+#: Those of them that can stand within a sentence, which goes on after them.
+IN_SENTENCES = frozenset("button canvas datalist iframe math noscript object script select style svg template textarea".split())
 LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 #: Words of class and id values that mark other things than the article.
 LEFT_OUT_NAMES = frozenset(
@@ -39,7 +42,15 @@ LEFT_OUT_NAMES = frozenset(
     "promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-#: Those of them that mark what readers wrote, which may be longer than the article.
+#: Words that stand beside them in such values. Within an article, a value with other words speaks of its subject.
+BESIDE_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container content email facebook feed footer for form group header icon "
+    "icons inline inner item items js left link links list module on outer page panel post posts reply right row section "
+    "site sticky stories text thread title tools top twitter unit us wrap wrapper".split()
+)
+#: Words of headings over links that lead away from the article.
+ELSEWHERE = LEFT_OUT_NAMES | frozenset("also categories contents latest like more next popular previous read tags topics trending".split())
+#: The words of left-out names that mark what readers wrote, which may be longer than the article.
 READERS_NAMES = frozenset("comment comments disqus replies respond".split())
 #: An open element that one of these starting tags ends.
 ENDED_BY = {
@@ -55,11 +66,14 @@ LEVELS = 5
 
 class Element:
     __slots__ = (
-        "tag", "parent", "out", "names", "link", "whole", "points", "chars", "link_chars", "links", "kept", "held", "mains", "articles", "titles"
+        "tag", "parent", "out", "names", "link", "whole", "points", "chars", "link_chars", "links", "kept", "held", "mains", "articles", "titles",
+        "style", "last", "heading",
     )
 
-    def __init__(self, tag: str, parent: Element | None, out: bool, names: frozenset[str] = frozenset()):
-        self.tag, self.parent, self.names = tag, parent, names
+    def __init__(self, tag: str, parent: Element | None, out: bool, names: frozenset[str] = frozenset(), style: str = ""):
+        self.tag, self.parent, self.names, self.style = tag, parent, names, style
+        self.last: Element | None = None  # the child that began last
+        self.heading: Element | None = None  # the heading right before the element or at its start
         self.out = out or bool(parent and parent.out)
         self.link = tag == "a" or bool(parent and parent.link)
         self.whole = self if tag in WHOLE else parent and parent.whole
@@ -74,6 +88,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         root = Element("html", None, False)
         self.elements, self.open = [root], [root]
+        self.depth = Counter((root.tag,))  # how many open elements have a tag, so that stray end tags cost nothing
         self.blocks: list[tuple[Element, list[str], int]] = []
         self.fresh = True
         self.feed(html)
@@ -90,21 +105,28 @@ class PageTree(HTMLParser):
                 self.handle_data(" ")
             self.fresh |= tag == "hr"
             return
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in IN_SENTENCES and not self.open[-1].out:
             self.fresh = True
-            while len(self.open) > 1 and tag in ENDED_BY.get(self.open[-1].tag, ()):
-                self.open.pop()
-            self._end(("p",))
+            self._end("p")
+        while len(self.open) > 1 and tag in ENDED_BY.get(self.open[-1].tag, ()):
+            self._close(len(self.open) - 1)
         parent = self.open[-1]
         named = dict(attrs)
-        names = frozenset() if tag in INLINE or tag in WHOLE and not parent.whole else self._names(named)
-        self.open.append(Element(tag, parent, self._left_out(tag, named, parent), names))
-        self.elements.append(self.open[-1])
+        names = frozenset() if tag in INLINE or tag in WHOLE and not parent.whole else self._names(named, bool(parent.whole))
+        at = Element(tag, parent, self._left_out(tag, named, parent), names, named.get("class") or "")
+        if parent.last and parent.last.tag in HEADINGS:
+            at.heading = parent.last
+        elif tag in HEADINGS and not parent.last:
+            parent.heading = at
+        parent.last = at
+        self.open.append(at)
+        self.depth[tag] += 1
+        self.elements.append(at)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in IN_SENTENCES and not self.open[-1].out:
             self.fresh = True
-        self._end((tag,))
+        self._end(tag)
 
     def handle_data(self, data: str) -> None:
         at = self.open[-1]
@@ -121,16 +143,20 @@ class PageTree(HTMLParser):
         if at.link:
             self.blocks[-1] = (block, parts, linked + len(data.strip()))
 
-    def _end(self, tags: tuple[str, ...]) -> None:
-        """Closes the innermost open element of these tags; one outside the current block stays open."""
-        inline = tags[0] in INLINE or tags[0] == "p"
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
+    def _end(self, tag: str) -> None:
+        """Closes the innermost open element of this tag; one outside the current block stays open."""
+        inline = tag in INLINE or tag == "p"
+        for i in range(len(self.open) - 1, 0, -1) if self.depth[tag] else ():
+            if self.open[i].tag == tag:
+                self._close(i)
                 return
             if inline and self.open[i].tag not in INLINE:
                 return
 
+    def _close(self, i: int) -> None:
+        self.depth.subtract(e.tag for e in self.open[i:])
+        del self.open[i:]
+
     @staticmethod
     def _left_out(tag: str, named: dict[str, str | None], parent: Element) -> bool:
         if tag in LEFT_OUT or tag == "header" and not parent.whole:
@@ -140,10 +166,14 @@ class PageTree(HTMLParser):
         return named.get("role") in LEFT_OUT_ROLES or "hidden" in named
 
     @staticmethod
-    def _names(named: dict[str, str | None]) -> frozenset[str]:
+    def _names(named: dict[str, str | None], in_article: bool) -> frozenset[str]:
         """Words of class and id that speak for leaving the element out."""
-        names = f"{named.get('class') or ''} {named.get('id') or ''}"
-        return LEFT_OUT_NAMES.intersection(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+        found: set[str] = set()
+        for name in f"{named.get('class') or ''} {named.get('id') or ''}".split():
+            words = frozenset(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+            if not in_article or words <= LEFT_OUT_NAMES | BESIDE_NAMES:
+                found |= words & LEFT_OUT_NAMES
+        return frozenset(found)
 
 
 def paragraph_points(at: Element, text: str, linked: int) -> float:
@@ -208,12 +238,15 @@ def main_text(html: str) -> str:
     best = best.whole or best
     best.kept = True
     beside = best.parent
+    elsewhere = {at for at, text, _ in blocks if at.tag in HEADINGS and ELSEWHERE.intersection(re.findall(r"[a-z]+", text.lower()))}
     for e in page.elements[1:]:
         if e.parent is beside and beside and not e.out:
-            e.kept |= e.tag in HEADINGS or e.tag in PARAGRAPHS or e.points >= best.points / 5
+            alike = e.tag == best.tag and e.style == best.style and (e.style or e.tag == "section")
+            running = e.held > 0 and e.link_chars < 0.3 * e.chars
+            e.kept |= e.tag in HEADINGS or e.tag in PARAGRAPHS or e.points >= best.points / 5 or bool(alike and running)
         e.kept |= e.parent.kept
-        if e.links >= 3 and e.link_chars >= 0.8 * e.chars:
-            e.kept = False  # a list of links inside the article
+        if e.links >= 3 and e.link_chars >= 0.8 * e.chars and (not e.heading or e.heading in elsewhere):
+            e.kept = False  # a list of links that is no section of the article, as its sources are
     return "\n".join(text for at, text, _ in blocks if at.kept)
 
 
