@@ -18,7 +18,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +59,7 @@ class _Memory(dict):
 
 
 class FragmentEncoder:
-    """Encodes and decodes texts with the tokenizer that a JSON text describes."""
+    """Encodes texts with the tokenizer that a JSON text describes."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -83,8 +82,6 @@ class FragmentEncoder:
         for rank, (a, b) in enumerate(pairs):
             self.merges[vocab[a] << ID_BITS | vocab[b]] = rank << ID_BITS | vocab[a + b]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        by_id = {i: t for t, i in chain(vocab.items(), self.added.items())}
-        self.tokens = np.array([by_id.get(i) for i in range(max(by_id) + 1)], object)
         plain = (t.removesuffix(end) for t in vocab)
         self.joined = {t[i : i + 2] for t in plain for i in range(len(t) - 1)}
         self.pieces = re.compile(f"[^{WHITE_SPACE}]+")
@@ -104,11 +101,6 @@ class FragmentEncoder:
                 ids.extend(map(self.by_piece.__getitem__, self.pieces.findall(part)))
         return np.frombuffer(b"".join(ids), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens of the ids, joined by a space; ids outside the vocabulary are left out."""
-        known = ids[(ids >= 0) & (ids < len(self.tokens))]
-        return " ".join([t for t in self.tokens[known] if t is not None])
-
     def _encode_piece(self, piece: str) -> bytes:
         """Normalising and word splitting never look across white space, so a piece stands on its own."""
         if self.plain_words and piece.isascii() and piece.isprintable():
@@ -201,6 +193,22 @@ def _encoder(tokenizer_json: str) -> FragmentEncoder:
     return FragmentEncoder(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def _tokens(tokenizer_json: str) -> np.ndarray:
+    """The tokens by id, None for ids that the tokenizer lacks."""
+    spec = json.loads(tokenizer_json)
+    if spec["decoder"] is not None:
+        raise ValueError("a tokenizer without decoder is needed")
+    by_id = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return np.array([by_id.get(i) for i in range(max(by_id) + 1)], object)
+
+
+def decode_ids(tokens: np.ndarray, ids: np.ndarray) -> str:
+    """The tokens of the ids, joined by a space; ids outside the vocabulary are left out."""
+    known = ids[(ids >= 0) & (ids < len(tokens))]
+    return " ".join([t for t in tokens[known] if t is not None])
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``key`` and ``token_ids`` for every whole text; null and empty texts have no tokens.
 
@@ -228,11 +236,11 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     others = [c for c in encoded.columns if c not in ("token_ids", "decoded")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec)
+        tokens = _tokens(spec)
         for rows in slices(batches, "token_ids"):
             ids = rows.column("token_ids")
             values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-            decoded = pa.array([encoder.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+            decoded = pa.array([decode_ids(tokens, values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([*map(rows.column, others), decoded], [*others, "decoded"])
 
     out = StructType([*(encoded.schema[c] for c in others), StructField("decoded", StringType())])
