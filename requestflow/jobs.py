@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from requestflow.functions.literals import empty_frame, local_rows, ntz_lit
 
 from requestflow.operators import approx, history, incoming, lakeprofile, layers, loadstate, marts, quality, reports
-from requestflow.operators import daily_volume, open_requests, response_analysis, seasons, validation
+from requestflow.operators import daily_volume, open_requests, response_analysis, seasons, surges, validation
 from requestflow.sources.lake import read_lake_over, read_raw_lake
 from requestflow.sources.pages import page_records as _page_records
 from requestflow.sources.pages import parse_pages
@@ -345,6 +345,19 @@ def oldest_n_cap(spark: SparkSession, tables: str) -> DataFrame:
     return lakeprofile.oldest_n(raw(spark, tables), OLDEST_SINCE, OLDEST_N)
 
 
+def repeat_incidents(spark: SparkSession, tables: str, distance_m: float = 100, hours: float = 24) -> DataFrame:
+    """Which requests report the same incident: of one complaint type, and near each other in place and time."""
+    from requestflow.operators.incidents import repeat_incidents as grouped
+    from requestflow.tables import new_work_dir
+
+    return grouped(spark, staged_requests(spark, tables), new_work_dir(spark, "repeat_incidents"), distance_m, hours)
+
+
+def complaint_surges(spark: SparkSession, tables: str, max_days: int = 14) -> DataFrame:
+    """For each complaint type and district, the days when complaints rose most beyond what the city's calendar explains."""
+    return surges.complaint_surges(enriched_requests(spark, tables), max_days)
+
+
 # ---- landed pages -------------------------------------------------------------------------
 
 
@@ -574,6 +587,19 @@ def touched_month_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return read_monthly_mart(spark, mart_path).where(F.col("period").isin(*periods))
 
 
+def incremental_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores the five marts of the lake, loads the landed pages and updates the marts from the load's changes."""
+    from requestflow.plans.load import apply_pages
+    from requestflow.plans.mart_store import read_marts, refresh_marts
+
+    work, lake, state = work_area(spark, tables, "incremental_marts")
+    store, base = f"{work}/marts", raw_path(tables)
+    refresh_marts(spark, store, raw(spark, tables))
+    report = apply_pages(spark, lake, pages(spark, tables), state, base=base)
+    refresh_marts(spark, store, read_lake_over(spark, lake, base), report.months)
+    return read_marts(spark, store)
+
+
 def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The daily job: load the landed pages, build and check the warehouse, export the marts.
 

@@ -24,16 +24,21 @@ def measured(enriched: DataFrame, *keys: str, with_sum: bool = True) -> DataFram
     distinct minute of a group.
     """
     minutes = F.when(F.col("is_response_time_valid"), F.col("response_time"))
-    counted = enriched.groupBy(*keys, minutes.alias("_minutes")).agg(
-        F.count("unique_key").alias("_requests"), F.count(F.lit(1)).alias("_rows")
+    counted = enriched.groupBy(*keys, minutes.alias("minutes")).agg(
+        F.count("unique_key").alias("requests"), F.count(F.lit(1)).alias("rows")
     )
-    timed = F.when(F.col("_minutes").isNotNull(), F.col("_rows"))
-    total = F.sum(F.col("_minutes") * F.col("_rows"))
-    out = [F.sum("_requests").cast("long").alias("total_requests")]
+    return weigh_minutes(counted, *keys, with_sum=with_sum)
+
+
+def weigh_minutes(counted: DataFrame, *keys: str, with_sum: bool = True) -> DataFrame:
+    """The measures of every group from its ``requests`` and ``rows`` per response time in ``minutes`` (null: none)."""
+    timed = F.when(F.col("minutes").isNotNull(), F.col("rows"))
+    total = F.sum(F.col("minutes") * F.col("rows"))
+    out = [F.sum("requests").cast("long").alias("total_requests")]
     if with_sum:
         out.append(total.cast("long").alias("total_response_time"))
     out.append((total.cast("double") / F.sum(timed)).alias("avg_response_time"))
-    out.append(F.percentile("_minutes", 0.5, F.col("_rows")).cast("double").alias("median_response_time"))
+    out.append(F.percentile("minutes", 0.5, F.col("rows")).cast("double").alias("median_response_time"))
     return counted.groupBy(*keys).agg(*out)
 
 
