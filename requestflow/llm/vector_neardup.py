@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from requestflow.llm.batches import list_column, map_batches
 from requestflow.llm.nearest import fit_centres
-from requestflow.llm.vectors import add_products, matrix, sample_matrix, takes_part, unit_rows
+from requestflow.llm.vectors import matrix, sample_matrix, takes_part, unit_rows
 from requestflow.operators.components import connected_components
 from requestflow.tables import materialize, ship_package
 
 #: Vectors of a block; a tile compares two blocks. ``STRIP`` rows are compared at a time.
 BLOCK, STRIP = 4096, 512
+#: Share of pairs left below which they are followed one by one.
+FEW = 0.05
 #: Rows that axes and centres are fitted on, and centres at most; they decide the speed, not the result.
 SAMPLE, CELLS = 8192, 1024
 
@@ -44,19 +46,28 @@ def near_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) ->
     """Which rows of ``a`` and ``b`` (unit vectors) have a product of ``least`` or more, as a matrix."""
     found = np.zeros((len(a), len(b)), bool)
     x, y = (a @ axes).astype(np.float32), (b @ axes).astype(np.float32)
-    cuts = [*sorted({max(1, x.shape[1] // 4), max(1, x.shape[1] // 2)}), x.shape[1]]
+    cuts = [*sorted({max(1, x.shape[1] // 4), max(1, x.shape[1] // 2)} - {x.shape[1]}), x.shape[1]]
+    rests = [(np.linalg.norm(x[:, end:], axis=1), np.linalg.norm(y[:, end:], axis=1)) for end in cuts]
+    # With the length of the rest as one more dimension, a single product gives the bound.
+    bounded = [[np.column_stack([v[:, :end], rest]) for v, rest in zip((x, y), both)] for end, both in zip(cuts, rests)]
     slack = 1e-4  # single precision decides only outside this margin
     for s in range(0, len(a), STRIP):
-        rows, start = x[s : s + STRIP], 0
-        sums, alive = np.zeros((len(rows), len(y)), np.float32), np.ones((len(rows), len(y)), bool)
-        for end in cuts:
-            add_products(sums, alive, rows[:, start:end], y[:, start:end])
-            rest = np.linalg.norm(rows[:, end:], axis=1)[:, None] * np.linalg.norm(y[:, end:], axis=1)
-            alive &= sums + rest >= least - slack
-            start = end
-        i, j = np.nonzero(alive & (sums < least + slack))
-        alive[i, j] = np.einsum("nd,nd->n", a[s + i], b[j]) >= least
-        found[s : s + STRIP] = alive
+        for cut, (p, q) in enumerate(bounded):
+            bound = p[s : s + STRIP] @ q.T
+            i, j = np.nonzero(bound >= least - slack)
+            if len(i) <= FEW * bound.size:
+                break
+        rest_x, rest_y = rests[cut]
+        sums = bound[i, j] - rest_x[s + i] * rest_y[j]
+        for start, end, (rest_x, rest_y) in zip(cuts[cut:], cuts[cut + 1 :], rests[cut + 1 :]):
+            sums += np.einsum("nd,nd->n", x[s + i, start:end], y[j, start:end])
+            alive = sums + rest_x[s + i] * rest_y[j] >= least - slack
+            i, j, sums = i[alive], j[alive], sums[alive]
+        found[s + i, j] = True
+        close = np.flatnonzero(sums < least + slack)
+        for k in range(0, len(close), 100_000):
+            at = s + i[close[k : k + 100_000]], j[close[k : k + 100_000]]
+            found[at] = np.einsum("nd,nd->n", a[at[0]], b[at[1]]) >= least
     return found
 
 
