@@ -128,7 +128,10 @@ def dealt_to_tiles(placed: DataFrame) -> DataFrame:
     blocks = present.groupBy(F.col("length").alias("_length"), F.col("cell").alias("_cell")).agg(
         F.ceil(F.count_if("lives") / BLOCK).cast("int").alias("own"), F.ceil(F.count_if(~F.col("lives")) / BLOCK).cast("int").alias("visiting")
     )
-    known = present.join(blocks, (F.col("length") == F.col("_length")) & (F.col("cell") == F.col("_cell"))).where("own > 0")
+    # Of bounded size: at most CELLS rows for each length with more than BLOCK vectors. Other cells are one block without visitors.
+    blocks = F.broadcast(blocks.where("own <> 1 or visiting > 0"))
+    known = present.join(blocks, (F.col("length") == F.col("_length")) & (F.col("cell") == F.col("_cell")), "left")
+    known = known.withColumns({"own": F.coalesce("own", F.lit(1)), "visiting": F.coalesce("visiting", F.lit(0))}).where("own > 0")
     at = F.pmod(F.xxhash64("id", "vector", F.lit(4)), F.when(F.col("lives"), F.col("own")).otherwise(F.col("visiting"))).cast("int")
 
     def tiles(count: str, tile: Callable[[Column], tuple[Column, Column, Column, Column]]) -> Column:
