@@ -8,13 +8,13 @@ and what stands around it, score these; a threshold for each kind, set on
 documents that the trees have not seen, decides which are taken as well.
 
 Everything on the data's path is a column expression, so texts are neither
-shuffled nor joined. The trees learn from at most ``SAMPLE`` documents and
-``EACH`` matches of a pattern in each. There the wider patterns run over the
-whole text. A proposed span counts as right if it overlaps one that fits its
-kind's rule, as wrong if it overlaps one of another kind or can't be of its
-kind; about others nothing is known, so they teach nothing. As the strict
-patterns know few ways of writing, addresses and numbers that fit are also
-rewritten: in other usual forms as right, as dates, amounts and the like as wrong.
+shuffled nor joined. The trees learn from every match in every document; equal
+examples are counted and go on as one that weighs as much. The wider patterns
+run over the whole text there. A proposed span counts as right if it overlaps
+one that fits its kind's rule, as wrong if it overlaps one of another kind or
+can't be of its kind; about others nothing is known, so they teach nothing. As
+the strict patterns know few ways of writing, addresses and numbers that fit are
+also rewritten: in other usual forms as right, as dates, amounts and the like as wrong.
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ FORMS = (
     (3, False, ((r"^.*([0-9]{2})([0-9]{2})([0-9]{2})$", "$1.$2.20$3"),)),
     (3, False, ((r"^.*([0-9]{2})([0-9]{2})$", "19$1-20$2"),)),
 )
-SAMPLE, EACH, PRECISION = 20_000, 50, 0.98
+PRECISION = 0.98
+#: Characters in a block of text, in which overlaps are looked up.
+BLOCK = 64
 #: Marks put around matches; they don't occur in any pattern.
 OPEN, CLOSE, OTHER = "\x01", "\x02", "\x03"
 
@@ -171,13 +173,12 @@ def described(kind: int, strict: bool, span: Column) -> Column:
     return let(digits, described_by)
 
 
-def candidates(text: Column, patterns: tuple, most: int | None = None) -> Column:
-    """The described matches of some patterns, ``most`` of each at most."""
+def candidates(text: Column, patterns: tuple) -> Column:
+    """The described matches of some patterns."""
     none = F.array().cast("array<struct<kind:int,start:int,end:int,fits:boolean,features:array<double>>>")
     lists = []
     for kind, pattern, needs in patterns:
         found = matches(text, pattern, needs)
-        found = found if most is None else F.slice(found, 1, most)
         strict = (kind, pattern, needs) in STRICT
         lists.append(F.coalesce(F.transform(found, partial(described, kind, strict)), none))
     return F.flatten(F.array(*lists))
@@ -188,8 +189,27 @@ def clean(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), OPEN + CLOSE, OTHER + OTHER)
 
 
-def overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def blank(kind: int, match: Column) -> Column:
+    """Marks as long as a match."""
+    return F.repeat(F.lit(OTHER), F.length(match))
+
+
+def never(span: Column) -> Column:
+    return F.lit(False)
+
+
+def blanked(text: Column, pattern: tuple) -> Column:
+    """The text in blocks, with marks in place of what fits a strict pattern; null if nothing does."""
+    blocks = partial(F.regexp_extract_all, regexp=F.lit(f"(?s).{{1,{BLOCK}}}"), idx=F.lit(0))
+    return let(replaced(text, (pattern,), never, blank), lambda t: F.when(t != text, blocks(t)))
+
+
+def overlaps(span: Column, blocks: Column) -> Column:
+    """Whether a proposed span, which holds no marks itself, has some in the blocks of ``blanked``."""
+    first, last = F.floor(span["start"] / BLOCK).cast("int"), F.floor((span["end"] - 1) / BLOCK).cast("int")
+    near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    there = F.substr(near, span["start"] % BLOCK + 1, span["end"] - span["start"])
+    return F.coalesce(F.contains(there, F.lit(OTHER)), F.lit(False))
 
 
 def impossible(span: Column) -> Column:
@@ -218,7 +238,7 @@ def rewritten(text: Column) -> Column:
 
     none = F.array().cast("array<struct<kind:int,features:array<double>,label:double>>")
     return F.concat(
-        *[F.coalesce(let(F.slice(matches(text, p, needs), 1, EACH), partial(examples, kind)), none) for kind, p, needs in (STRICT[0], STRICT[3])]
+        *[F.coalesce(let(matches(text, p, needs), partial(examples, kind)), none) for kind, p, needs in (STRICT[0], STRICT[3])]
     )
 
 
@@ -239,36 +259,42 @@ def tree_score(model: GBTClassificationModel) -> Callable[[Column], Column]:
     return score
 
 
+def labelled(text: Column) -> Column:
+    """What the wide patterns propose and the other ``FORMS``, as (``kind``, ``features``, ``label``); unknown labels are null."""
+
+    def known(strict: Column, s: Column) -> Column:
+        right = overlaps(s, strict[s["kind"]])
+        wrong = F.exists(strict, partial(overlaps, s)) | impossible(s)
+        return F.struct(s["kind"].alias("kind"), s["features"].alias("features"), F.when(right, 1.0).when(wrong, 0.0).alias("label"))
+
+    def judged(spans: Column) -> Column:
+        strict = F.array(*[blanked(text, p) for p in STRICT])
+        return F.when(F.size(spans) > 0, let(strict, lambda b: F.transform(spans, partial(known, b))))
+
+    none = F.array().cast("array<struct<kind:int,features:array<double>,label:double>>")
+    return F.concat(F.coalesce(let(candidates(text, WIDE), judged), none), rewritten(text))
+
+
+def counted_examples(docs: DataFrame) -> DataFrame:
+    """All examples in the texts of ``docs``, equal ones as one row with their number ``n``; a third of the documents is ``kept_back``."""
+    kept_back = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0
+    found = docs.select(kept_back.alias("kept_back"), F.inline(let(clean(F.col("text")), labelled))).filter("label is not null")
+    return found.groupBy("kept_back", "kind", "features", "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
 def train_spans(spark: SparkSession, docs: DataFrame, folder: str) -> Callable[[Column], Column]:
     """A condition on candidates that fit no rule: whether to take them. Never, if there is too little to learn from.
 
-    ``docs`` has ``doc_id`` and ``text``. Sampled candidates are stored in ``folder``.
+    ``docs`` has ``doc_id`` and ``text``. The counted examples are stored in ``folder``.
     """
-    order = F.xxhash64("doc_id", F.lit(7))
-    # of bounded size: SAMPLE ids
-    chosen = F.broadcast(docs.select(F.col("doc_id").alias("_id")).filter("_id is not null").distinct().orderBy(F.xxhash64("_id", F.lit(7)), "_id").limit(SAMPLE))
-    found = docs.join(chosen, F.col("doc_id") == F.col("_id"), "left_semi").select(
-        (F.pmod(order, F.lit(3)) == 0).alias("kept_back"), let(
-            clean(F.col("text")),
-            lambda t: F.struct(candidates(t, STRICT, EACH).alias("strict"), candidates(t, WIDE, EACH).alias("wide"), rewritten(t).alias("forms")),
-        ).alias("spans")
-    ).select("kept_back", "spans.*")
-
-    def known(s: Column) -> Column:
-        right = F.exists("strict", lambda o: o["fits"] & (o["kind"] == s["kind"]) & overlaps(o, s))
-        wrong = F.exists("strict", lambda o: o["fits"] & overlaps(o, s)) | impossible(s)
-        label = F.when(right, 1.0).when(wrong, 0.0)
-        return F.struct(s["kind"].alias("kind"), s["features"].alias("features"), label.alias("label"))
-
-    examples = found.select("kept_back", F.inline(F.concat(F.transform("wide", known), "forms"))).filter("label is not null")
-    sample = materialize(spark, examples, folder)
-    taught = sample.filter("not kept_back")
+    examples = materialize(spark, counted_examples(docs), folder)
+    taught = examples.filter("not kept_back")
     if taught.select("label").distinct().count() < 2:
-        return lambda span: F.lit(False)
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1, checkpointInterval=-1)
-    score = tree_score(trees.fit(taught.select(array_to_vector("features").alias("features"), "label")))
+        return never
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1, checkpointInterval=-1, weightCol="n")
+    score = tree_score(trees.fit(taught.select(array_to_vector("features").alias("features"), "label", "n")))
     step = F.floor(score(F.col("features")) * 50)
-    counts = sample.filter("kept_back").groupBy("kind", step.alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect()
+    counts = examples.filter("kept_back").groupBy("kind", step.alias("step")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect()
     least = []
     for kind in range(len(KINDS)):
         good = n = 0
@@ -289,9 +315,6 @@ def personal_spans(text: Column, wanted: Callable[[Column], Column]) -> Column:
     Null and empty texts have none.
     """
 
-    def blank(kind: int, match: Column) -> Column:
-        return F.repeat(F.lit(OTHER), F.length(match))
-
     def proposed(rest: Column) -> Column:
         def taken(text: Column, one: tuple) -> Column:
             return F.filter(candidates(text, (one,)), wanted)

@@ -259,6 +259,16 @@ def test_trees_find_what_the_strict_patterns_miss(spark, folder):
     assert [r.r for r in rows] == ["see [PHONE] now"] * 3 + ["see [EMAIL] now"] + [f"see {t} now" for t in others]
 
 
+def test_every_match_of_every_document_teaches_the_trees(spark):
+    # Made-up addresses, many of them in one text, and a made-up number between them.
+    text = " ".join(f"ab{i % 7}@mail.example.org" for i in range(300)) + " 😀 +1 212 555 0100, 10.0.0.1"
+    docs = spark.createDataFrame([(i, text) for i in range(3)] + [(None, text), (9, None)], "doc_id long, text string")
+    counts = {(r.kind, r.label): r.n for r in pii.counted_examples(docs).groupBy("kind", "label").agg(F.sum("n").alias("n")).collect()}
+    right, wrong = (sum(kind == 0 and good == label for kind, good, _ in pii.FORMS) for label in (True, False))
+    assert (counts[0, 1.0], counts[0, 0.0]) == (4 * 300 * (1 + right), 4 * 300 * wrong)
+    assert counts[3, 1.0] == 4 * (1 + sum(kind == 3 and good for kind, good, _ in pii.FORMS))
+
+
 def test_a_spaced_address_is_proposed_in_a_short_text(spark):
     docs = spark.createDataFrame([("bob @ mycorp.com",)], "text string")  # a made-up address
     row = docs.select(pii.personal_spans(F.col("text"), lambda s: F.lit(True)).alias("s"), pii.redacted(F.col("text"), lambda s: F.lit(True)).alias("r")).first()
