@@ -6,20 +6,26 @@ a comma, a quote, a line break or leading/trailing white space is quoted with
 text is '""'. Timestamps print as 'yyyy-MM-dd HH:mm:ss', with a fraction only
 when the value has one, so nothing is lost on the way back.
 
-One table becomes one file. Data lines are written by parallel tasks; on a
-file system that can concatenate files (HDFS) the parts are joined in place,
-elsewhere the lines are written by a single task.
+One table becomes one file. Data lines are written by parallel tasks. HDFS joins
+the parts in place; on a mounted file system parallel tasks copy each part to its
+place in the file; elsewhere the lines are written by a single task. Reading is
+parallel too: the file is cut at line breaks, and lines inside a quoted value are
+put together again.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from requestflow.functions.literals import local_rows
+
 log = logging.getLogger(__name__)
 
 _NEEDS_QUOTES = r'[",\r\n]|^\s|\s$'
@@ -86,15 +92,41 @@ def _parts(spark: SparkSession, fs, folder: str) -> list:
     return sorted(found, key=lambda p: p.getName())
 
 
-def _concatenated(spark: SparkSession, fs, header: DataFrame, lines: DataFrame, staging: str):
-    """Parallel part files joined in place by the file system; None when it cannot concatenate."""
+def _joined(spark: SparkSession, fs, header: DataFrame, lines: DataFrame, staging: str):
+    """Parallel part files joined to one by the file system or by parallel tasks; None when neither can."""
+    header.coalesce(1).write.option("compression", "none").text(f"{staging}/header")
+    lines.write.option("compression", "none").text(f"{staging}/data")
+    parts = _parts(spark, fs, f"{staging}/header") + _parts(spark, fs, f"{staging}/data")
+    return (_placed if fs.getScheme() == "file" else _concatenated)(spark, fs, parts, staging)
+
+
+def _placed(spark: SparkSession, fs, parts: list, staging: str):
+    """Each part copied to its place in one file by a task of its own."""
+    joined = spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/joined")
+    target, places, end = joined.toUri().getPath(), [], 0
+    for part in parts:
+        places.append((part.toUri().getPath(), end))
+        end += fs.getFileStatus(part).getLen()
+
+    def copy(place: tuple[str, int]) -> None:
+        import os
+        import shutil
+
+        with open(place[0], "rb") as part, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as out:
+            out.seek(place[1])
+            shutil.copyfileobj(part, out, 1 << 20)
+
+    spark.sparkContext.parallelize(places, len(places)).foreach(copy)
+    return joined
+
+
+def _concatenated(spark: SparkSession, fs, parts: list, staging: str):
+    """The parts joined in place by the file system; None when it refuses."""
     Path = spark._jvm.org.apache.hadoop.fs.Path
-    header.coalesce(1).write.text(f"{staging}/header")
-    lines.write.text(f"{staging}/data")
     joined = Path(f"{staging}/joined")
     fs.mkdirs(joined)
     ordered = []
-    for i, part in enumerate(_parts(spark, fs, f"{staging}/header") + _parts(spark, fs, f"{staging}/data")):
+    for i, part in enumerate(parts):
         dst = Path(joined, f"{i:06d}")
         fs.rename(part, dst)
         ordered.append(dst)
@@ -120,8 +152,8 @@ def write_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> int
         raise FileExistsError(f"{target} already exists")
     staging_path = spark._jvm.org.apache.hadoop.fs.Path(staging)
     single = None
-    if fs.getScheme() in ("hdfs", "viewfs"):
-        single = _concatenated(spark, fs, header, lines, staging)
+    if fs.getScheme() in ("file", "hdfs", "viewfs"):
+        single = _joined(spark, fs, header, lines, staging)
         if single is None:
             obs = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
             lines = csv_lines(df.observe(obs, F.count(F.lit(1)).alias("rows")))
@@ -152,21 +184,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Unquoted empty fields read as null and quoted empty text as empty text;
     values may span lines.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", _EMPTY_MARK)
-        .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
-        .option("timestampFormat", TIMESTAMP_READ_FORMAT)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "nullValue": "",
+        "emptyValue": _EMPTY_MARK,
+        "maxColumns": str(max(20480, len(schema))),
+        "timestampNTZFormat": TIMESTAMP_READ_FORMAT,
+        "timestampFormat": TIMESTAMP_READ_FORMAT,
+        "mode": "FAILFAST",
+    }
+    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+    record = F.when(F.col("value") != "", F.col("value"))  # an empty line is a null in a table of one column
+    df = _records(spark, path).select(F.from_csv(record, fields, options).alias("r")).select("r.*")
     return df.select(
         *[
             F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
@@ -175,3 +207,61 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """One column ``value``: each record of a CSV file as text, without the header.
+
+    A line break ends a record unless a quote is open, that is, after an odd
+    number of quotes. These are counted for each block of the file first, so
+    every task knows whether its block starts within a value. Records that
+    reach over the end of a block, at most one for each, are joined apart.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_block_start").alias("block"))
+    lines = lines.withColumn("odd", F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1)
+    inside, within = {}, False
+    for block, odd in sorted(map(tuple, lines.groupBy("block").agg(F.count_if("odd") % 2 == 1).collect())):
+        inside[block] = within
+        within ^= odd
+    ends_within = [*inside.values(), within][1:]
+    cut = [b for b, ends in zip(inside, ends_within) if inside[b] or ends]
+    schema = "value string, block long, place int"
+    whole = lines.mapInPandas(_put_together(inside), schema).where("place = 1").select("value")
+    if not cut:
+        return whole
+    pieces = lines.where(F.col("block").isin(cut)).mapInPandas(_put_together(inside), schema).where("place <> 1")
+    records = []
+    for piece in sorted(pieces.collect(), key=lambda p: (p["block"], p["place"])):
+        if piece["place"] == 2:
+            records.append([])
+        records[-1].append(piece["value"])
+    return whole.union(local_rows(spark, [("\n".join(r),) for r in records], whole.schema))
+
+
+def _put_together(inside: dict[int, bool]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Joins the lines of each record in a block: place 1 is a whole record, 0 the rest of an earlier block's, 2 a begun one."""
+
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        block, opened, place, parts = None, False, 1, []
+        for batch in batches:
+            out = []
+            for line, start, odd in zip(batch["value"], batch["block"], batch["odd"]):
+                if start != block:
+                    if parts:
+                        out.append(("\n".join(parts), block, place and 2))
+                    block, opened, parts = start, inside[start], []
+                    place = 0 if opened else 1
+                    header = start == 0
+                parts.append(line)
+                opened ^= odd
+                if not opened:
+                    if not header:
+                        out.append(("\n".join(parts), block, place))
+                    header, place, parts = False, 1, []
+            yield pd.DataFrame(out, columns=["value", "block", "place"])
+        if parts:
+            yield pd.DataFrame([("\n".join(parts), block, place and 2)], columns=["value", "block", "place"])
+
+    return records

@@ -34,6 +34,27 @@ def test_round_trip_is_exact(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_one_file_is_written_and_read_by_many_tasks(spark, scratch):
+    # Made-up values with line breaks and quotes; some are longer than a block of the file.
+    values = [(str(i), None, ['a "b"\n', '\n"\r\n', "plain", "\r", "", None, 'x\n"y",\n' * 900][i % 7], None) for i in range(700)]
+    df = spark.createDataFrame(values, SCHEMA).repartition(6)
+    write_csv(spark, df, scratch, "t")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        back = read_csv(spark, f"{scratch}/t.csv", SCHEMA)
+        assert back.rdd.getNumPartitions() > 50
+        assert sorted(back.collect(), key=lambda r: int(r.k)) == sorted(df.collect(), key=lambda r: int(r.k))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_null_in_a_single_column_is_read_back(spark, scratch):
+    df = spark.createDataFrame([("a",), (None,), ("",)], "s string")
+    write_csv(spark, df, scratch, "t")
+    assert {r.s for r in read_csv(spark, f"{scratch}/t.csv", df.schema).collect()} == {"a", None, ""}
+
+
 def test_file_format(spark, scratch):
     df = spark.createDataFrame(ROWS[:5], SCHEMA)
     write_csv(spark, df, scratch, "t")
